@@ -80,11 +80,11 @@ def _ndvi_agg() -> dict[str, Column]:
 
 
 def _evi_obs() -> dict[str, Column]:
-    return {"evi": F.col("EVI")}
+    return {"evi_value": F.col("EVI")}
 
 
 def _evi_agg() -> dict[str, Column]:
-    return {"evi_mean": F.avg("evi")}
+    return {"evi_mean": F.avg("evi_value")}
 
 
 def _pollution_obs() -> dict[str, Column]:
@@ -168,3 +168,12 @@ def composite(spark: SparkSession, data_dir: str, group_name: str,
     aggs = COMPOSITE_AGGREGATES[group_name]()
     out = obs.groupBy("ix", "iy", "bucket").agg(*[c.alias(n) for n, c in aggs.items()])
     return out.withColumnRenamed("bucket", bucket_name)
+
+
+def composite_of_current(current: DataFrame, group_name: str, bucket: Column,
+                         bucket_name: str = "bucket") -> DataFrame:
+    """Composite of rows that are already current (one per cell and time)."""
+    derived = OBSERVATION_FORMULAS[group_name]()
+    aggs = COMPOSITE_AGGREGATES[group_name]()
+    obs = current.select("ix", "iy", bucket.alias(bucket_name), *[c.alias(n) for n, c in derived.items()])
+    return obs.groupBy("ix", "iy", bucket_name).agg(*[c.alias(n) for n, c in aggs.items()])
