@@ -143,13 +143,13 @@ def current_observations(spark: SparkSession, data_dir: str, group: Group,
     raw = raw.withColumn("bucket", bucket(day) if bucket else day)
     raw = raw.repartition("ix", "iy", "bucket")
     bands = [c for t in group.tables for c in TABLE_BANDS[t]]
-    packed = F.struct(*[F.col(b) for b in bands])
+    # Per-column picks keep the aggregation buffers primitive (hash
+    # aggregate); rows tied on ingest_ts are copies.
     if all(t in DELIVERY_TABLES for t in group.tables):
-        pick = F.max_by(packed, F.col("ingest_ts"))
+        picks = [F.max_by(F.col(b), F.col("ingest_ts")).alias(b) for b in bands]
     else:
-        pick = F.first(packed)
-    cur = (raw.groupBy("ix", "iy", "bucket", "src", "ts").agg(pick.alias("_r"))
-              .select("ix", "iy", "bucket", "src", "ts", "_r.*"))
+        picks = [F.first(b).alias(b) for b in bands]
+    cur = raw.groupBy("ix", "iy", "bucket", "src", "ts").agg(*picks)
     for b in bands:
         if dict(cur.dtypes)[b] == "double":
             cur = cur.withColumn(b, fx.nan_to_null(F.col(b)))

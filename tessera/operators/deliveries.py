@@ -27,13 +27,16 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str | None = "inge
     With no ``order_col`` rows equal in the key are copies and any one is
     kept.  NaN bands become NULL; a NULL in the winning row stays NULL.
     """
-    values = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in values])
+    values = [c for c in df.columns if c not in keys and c != order_col]
+    # One max_by per column keeps every buffer a primitive, so Spark uses a
+    # hash aggregate; rows tied on the order column are copies, so the
+    # columns all come from the same delivery.
     if order_col:
-        agg = F.max_by(packed, F.col(order_col))
+        aggs = [F.max_by(F.col(c), F.col(order_col)).alias(c) for c in values]
+        aggs.append(F.max(order_col).alias(order_col))
     else:
-        agg = F.first(packed)
-    out = df.groupBy(*keys).agg(agg.alias("_row")).select(*keys, "_row.*")
+        aggs = [F.first(c).alias(c) for c in values]
+    out = df.groupBy(*keys).agg(*aggs)
     if nan_as_null:
         for c in _double_bands(out, keys, order_col):
             out = out.withColumn(c, nan_to_null(F.col(c)))

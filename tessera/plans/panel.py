@@ -26,6 +26,7 @@ from ..functions.periods import check_range, period_start_of
 from ..operators.composites import composite
 from ..operators.geometry import buffered_weights, cell_weights
 from ..operators.zonal import attach, direct_summary, rollup_daily, spine, zonal_mean
+from ..session import materialize
 
 # Order of panel rows.
 PANEL_ORDER = ["region_name", "period_start", "region_id"]
@@ -78,6 +79,12 @@ def group_weights(regions: DataFrame, group_name: str, wave_buffer_km: float = 5
     return cell_weights(regions, ["region_id"], group.cell_deg)
 
 
+def stored_weights(spark: SparkSession, regions: DataFrame, group_name: str,
+                   wave_buffer_km: float = 50.0) -> DataFrame:
+    """Group weights written once to the shared checkpoint folder and read back."""
+    return materialize(spark, group_weights(regions, group_name, wave_buffer_km), f"weights-{group_name}")
+
+
 def group_period_values(spark: SparkSession, data_dir: str, group_name: str, weights: DataFrame,
                         req: PanelRequest, strategy: str) -> DataFrame:
     """``(region_id, period_start, <group columns>)`` for periods with data."""
@@ -104,7 +111,7 @@ def group_panel(spark: SparkSession, data_dir: str, regions: DataFrame, group_na
                 spine_df: DataFrame | None = None) -> DataFrame:
     """Wide panel of one group: the nine keys then the group's column families."""
     if weights is None:
-        weights = group_weights(regions, group_name, req.wave_buffer_km)
+        weights = stored_weights(spark, regions, group_name, req.wave_buffer_km)
     values = group_period_values(spark, data_dir, group_name, weights, req, strategy)
     sp = spine_df if spine_df is not None else spine(regions, req.start, req.end, req.frequency)
     return attach(sp, values, group_value_columns(GROUPS[group_name]), group_name, strategy,

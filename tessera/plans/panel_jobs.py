@@ -11,15 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..catalog import GROUPS, KEY_COLUMNS, group_value_columns
+from ..catalog import KEY_COLUMNS
 from ..functions import formulas as fx
 from ..operators.composites import composite
-from ..operators.geometry import cell_weights
 from ..operators.zonal import spine, zonal_mean
 from ..sources.boundaries import Scope, admin_regions, dissolve_by_name, resolve_scope
 from . import defaults as D
-from .panel import (PanelRequest, all_groups_metric_rows, group_panel, group_weights,
-                    order_panel, outer_join_groups, resolve_strategy)
+from .panel import (PanelRequest, all_groups_metric_rows, group_panel, order_panel,
+                    outer_join_groups, resolve_strategy, stored_weights)
 
 
 def districts(spark: SparkSession, data_dir: str, country: str = D.COUNTRY) -> DataFrame:
@@ -30,7 +29,7 @@ def zonal_daily_rainfall(spark: SparkSession, data_dir: str, country: str = D.CO
                          start: dt.date = D.START, end: dt.date = D.END) -> DataFrame:
     """Daily rainfall per district: area-weighted mean of current cell values."""
     regions = districts(spark, data_dir, country)
-    w = cell_weights(regions, ["region_id"], GROUPS["rainfall"].cell_deg)
+    w = stored_weights(spark, regions, "rainfall")
     cells = composite(spark, data_dir, "rainfall", start, end, bucket_name="source_date")
     return zonal_mean(cells, w, ["rainfall_chirps_mm"], "source_date")
 

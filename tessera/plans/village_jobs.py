@@ -12,6 +12,7 @@ from ..functions.text import strip_unicode
 from ..operators.geometry import cell_weights
 from ..operators.union import union_cell_weights
 from ..operators.zonal import spine
+from ..session import materialize
 from ..sources.villages import (PARENT_PROP, parse_features, problems, read_features,
                                 repeated_ids, standardize_features)
 from . import defaults as D
@@ -129,6 +130,6 @@ def village_weekly_rainfall(spark: SparkSession, data_dir: str, country: str = D
     ).select("k.country", "k.region_name", "region_id", "k.gaul_code", "k.admin_level")
     req = PanelRequest(start, end, "weekly", "auto", custom_boundaries=True, admin_level=3)
     strategy = resolve_strategy(req, None)
-    w = cell_weights(v, ["region_id"], GROUPS["rainfall"].cell_deg)
+    w = materialize(spark, cell_weights(v, ["region_id"], GROUPS["rainfall"].cell_deg), "weights-villages")
     sp = spine(keys, start, end, "weekly")
     return order_panel(group_panel(spark, data_dir, v, "rainfall", req, strategy, weights=w, spine_df=sp))

@@ -55,3 +55,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the files instead of
+    recomputing), lets several later plans reuse the result, and gives the
+    planner the table's real size, so a broadcast is chosen only when the
+    stored table is actually small.
+    """
+    import uuid
+    path = scratch_path(spark, "materialized", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
