@@ -4,11 +4,12 @@ For a time bucket (a day, or a whole period) every cell gets one value per
 metric: means of the per-observation formulas, extremes of temperature, the
 sum of rainfall.  Time is always reduced before space.
 
-All source tables of a group are read in one union, tagged by table, and
-shuffled once by ``(ix, iy, bucket)``; the current-row selection and the
-composite aggregate both run on that one partitioning, so the raw data
-crosses the network exactly once.  Hashing on the bucket as well as the
-cell spreads a long-lived cell over many tasks.
+All source tables of a group are read in one union, tagged by table.  The
+current-row selection groups by the full observation key, so repeated
+deliveries collapse in the map-side partial aggregate before the only
+shuffle of raw rows; the composite aggregate then shuffles one partial row
+per cell, bucket and task.  No single cell, bucket or group of copies can
+pile up in one task, however large it is.
 """
 
 from __future__ import annotations
@@ -136,12 +137,11 @@ def current_observations(spark: SparkSession, data_dir: str, group: Group,
     """Current rows of a group with its per-observation formulas applied.
 
     ``bucket`` maps the observation date to a time bucket (a day or a
-    period start); the result is hash-partitioned on ``(ix, iy, bucket)``.
+    period start).
     """
     raw = _group_observations(spark, data_dir, group, start, end)
     day = F.to_date("ts")
     raw = raw.withColumn("bucket", bucket(day) if bucket else day)
-    raw = raw.repartition("ix", "iy", "bucket")
     bands = [c for t in group.tables for c in TABLE_BANDS[t]]
     # Per-column picks keep the aggregation buffers primitive (hash
     # aggregate); rows tied on ingest_ts are copies.
