@@ -1,12 +1,13 @@
 """A current table kept up to date by upserts, stored as versioned Parquet.
 
-Every merge writes a complete new version next to the old one and then
-records it in a small pointer file, so a reader always sees a finished
-version and a merge stopped half-way leaves the previous version intact.
-The pointer also records the last streaming batch applied, so a batch
-replayed after a restart is recognised and skipped.  Tables with a ``ts``
-column are partitioned by its month, so readers filtering on time prune
-whole folders.
+Tables with a time column are stored one folder per month.  A merge reads
+only the months its batch touches, merges them (the latest delivery per key
+wins), writes those months into a new version folder and then swaps a small
+manifest that maps every month to the version holding it; untouched months
+are never rewritten.  A reader always sees finished versions, and a merge
+stopped half-way leaves the previous manifest intact.  The manifest also
+records the last streaming batch applied, so a batch replayed after a
+restart is recognised and skipped.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from ..operators.deliveries import latest_per_key
 
 _POINTER = "_CURRENT.json"
+_ALL = "all"
 
 
 class CurrentTable:
@@ -39,7 +41,7 @@ class CurrentTable:
             with open(self._pointer_path()) as fh:
                 return json.load(fh)
         except FileNotFoundError:
-            return {"version": 0, "batch_id": None}
+            return {"version": 0, "batch_id": None, "parts": {}}
 
     def version(self) -> int:
         return int(self._pointer()["version"])
@@ -47,18 +49,30 @@ class CurrentTable:
     def last_batch(self) -> int | None:
         return self._pointer().get("batch_id")
 
-    def _version_path(self, v: int) -> str:
-        return os.path.join(self.root, f"version={v:06d}")
+    def _part_path(self, version: int, part: str) -> str:
+        return os.path.join(self.root, f"version={version:06d}", f"part={part}")
 
     def exists(self) -> bool:
         return self.version() > 0
 
-    def read(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
+    def _read_parts(self, parts: dict, wanted: list[str] | None = None) -> DataFrame | None:
+        paths = [self._part_path(v, p) for p, v in sorted(parts.items()) if wanted is None or p in wanted]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
+
+    def read(self, months: list[str] | None = None) -> DataFrame:
+        """The current table, or only the given months (``yyyy-MM``)."""
+        ptr = self._pointer()
+        df = self._read_parts(ptr["parts"], months)
+        if df is None:
             raise FileNotFoundError(f"no current table under {self.root}")
-        df = self.spark.read.parquet(self._version_path(v))
-        return df.drop("_day") if self.day_from else df
+        return df
+
+    def _part_col(self):
+        if self.day_from:
+            return F.date_format(F.trunc(F.to_date(self.day_from), "month"), "yyyy-MM")
+        return F.lit(_ALL)
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> int:
         """Upsert ``batch``; returns the current version number.
@@ -69,23 +83,30 @@ class CurrentTable:
         ptr = self._pointer()
         if batch_id is not None and ptr.get("batch_id") is not None and batch_id <= ptr["batch_id"]:
             return int(ptr["version"])
-        batch = latest_per_key(batch, self.keys, self.order_col)
-        v = int(ptr["version"])
-        if v:
-            cur = self.read()
-            merged = latest_per_key(cur.unionByName(batch.select(*cur.columns)), self.keys, self.order_col)
+        batch = latest_per_key(batch, self.keys, self.order_col).withColumn("_part", self._part_col())
+        # The months a batch touches are bounded by the calendar, not by the data.
+        touched = [r[0] for r in batch.select("_part").distinct().collect()]
+        old = self._read_parts(ptr["parts"], touched)
+        if old is not None:
+            cols = [c for c in batch.columns if c != "_part"]
+            merged = latest_per_key(old.select(*cols).unionByName(batch.select(*cols)), self.keys, self.order_col)
+            merged = merged.withColumn("_part", self._part_col())
         else:
             merged = batch
-        nv = v + 1
-        writer = merged
-        if self.day_from:
-            writer = merged.withColumn("_day", F.trunc(F.to_date(self.day_from), "month")).sortWithinPartitions("_day")
-            writer.write.mode("overwrite").partitionBy("_day").parquet(self._version_path(nv))
-        else:
-            writer.write.mode("overwrite").parquet(self._version_path(nv))
+        nv = int(ptr["version"]) + 1
+        out = os.path.join(self.root, f"version={nv:06d}")
+        # Each task writes its own rows of each month, so a month holding most
+        # of the batch is still written by many tasks.
+        merged.withColumnRenamed("_part", "part").sortWithinPartitions("part").write.mode("overwrite") \
+            .partitionBy("part").parquet(out)
+        parts = dict(ptr["parts"])
+        for p in touched:
+            if os.path.isdir(self._part_path(nv, p)):
+                parts[p] = nv
         os.makedirs(self.root, exist_ok=True)
         tmp = self._pointer_path() + ".tmp"
         with open(tmp, "w") as fh:
-            json.dump({"version": nv, "batch_id": batch_id if batch_id is not None else ptr.get("batch_id")}, fh)
+            json.dump({"version": nv, "batch_id": batch_id if batch_id is not None else ptr.get("batch_id"),
+                       "parts": parts}, fh)
         os.replace(tmp, self._pointer_path())
         return nv

@@ -107,7 +107,7 @@ def stream_weekly_case_counts(spark: SparkSession, data_dir: str, target: str |
                               end: dt.date = D.END) -> DataFrame:
     """Weekly dengue totals per normalised district, kept current as reports arrive."""
     target, checkpoint = _dirs(spark, "cases", target, checkpoint)
-    store = CurrentTable(spark, target, ["region_name_key", "period_start"], "_batch", day_from=None)
+    store = CurrentTable(spark, target, ["region_name_key", "period_start"], "_batch", day_from="period_start")
     totals = weekly_case_totals_stream(table_stream(spark, data_dir, "dengue_reports"), start, end)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -128,7 +128,7 @@ def stream_district_daily_rainfall(spark: SparkSession, data_dir: str, target: s
     target, checkpoint = _dirs(spark, "district-rain", target, checkpoint)
     rain = CurrentTable(spark, os.path.join(target, "current_rain"), OBSERVATION_KEYS, "ingest_ts")
     daily = CurrentTable(spark, os.path.join(target, "district_daily"), ["region_id", "source_date"],
-                         "_batch", day_from=None)
+                         "_batch", day_from="source_date")
     # The weights do not change while the stream runs: compute them once and
     # store them, so every micro-batch starts from a written table.
     wpath = os.path.join(target, "weights")
@@ -141,7 +141,11 @@ def stream_district_daily_rainfall(spark: SparkSession, data_dir: str, target: s
             return
         rain.merge(batch, batch_id)
         days = batch.select(F.to_date("ts").alias("source_date")).distinct()
-        cur = rain.read().withColumn("source_date", F.to_date("ts")).join(days, ["source_date"], "left_semi")
+        # Months touched by the batch are bounded by the calendar.
+        months = [r[0] for r in days.select(F.date_format("source_date", "yyyy-MM")).distinct().collect()]
+        if not months:
+            return
+        cur = rain.read(months).withColumn("source_date", F.to_date("ts")).join(days, ["source_date"], "left_semi")
         cur = cur.where((F.col("source_date") >= F.lit(start)) & (F.col("source_date") <= F.lit(end)))
         cells = composite_of_current(cur, "rainfall", F.col("source_date"), "source_date")
         vals = zonal_mean(cells, weights, ["rainfall_chirps_mm"], "source_date")
