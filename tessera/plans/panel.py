@@ -85,6 +85,27 @@ def stored_weights(spark: SparkSession, regions: DataFrame, group_name: str,
     return materialize(spark, group_weights(regions, group_name, wave_buffer_km), f"weights-{group_name}")
 
 
+def stored_weights_for_groups(spark: SparkSession, regions: DataFrame, groups: list[str],
+                              wave_buffer_km: float = 50.0) -> dict[str, DataFrame]:
+    """Weights of several groups computed in one job and stored once, by group.
+
+    Groups sharing a grid (and buffer) share one weight table.
+    """
+    def grid_key(g: str) -> str:
+        buffered = g == "wave" and wave_buffer_km > 0
+        return f"deg{GROUPS[g].cell_deg}{'-buffered' if buffered else ''}"
+
+    by_grid: dict[str, str] = {}
+    for g in groups:
+        by_grid.setdefault(grid_key(g), g)
+    parts = [group_weights(regions, g, wave_buffer_km).withColumn("grid", F.lit(k)) for k, g in by_grid.items()]
+    allw = parts[0]
+    for p in parts[1:]:
+        allw = allw.unionByName(p)
+    stored = materialize(spark, allw, "weights", partition_by="grid")
+    return {g: stored.where(F.col("grid") == grid_key(g)).drop("grid") for g in groups}
+
+
 def group_period_values(spark: SparkSession, data_dir: str, group_name: str, weights: DataFrame,
                         req: PanelRequest, strategy: str) -> DataFrame:
     """``(region_id, period_start, <group columns>)`` for periods with data."""
@@ -156,9 +177,10 @@ def all_groups_metric_rows(spark: SparkSession, data_dir: str, regions: DataFram
         region_count = regions.select("region_id").distinct().count()
     strategy = resolve_strategy(req, region_count)
     sp = spine(regions, req.start, req.end, req.frequency)
+    weights = stored_weights_for_groups(spark, regions, groups, req.wave_buffer_km)
     parts = []
     for i, g in enumerate(groups):
-        wide = group_panel(spark, data_dir, regions, g, req, strategy, spine_df=sp)
+        wide = group_panel(spark, data_dir, regions, g, req, strategy, weights=weights[g], spine_df=sp)
         parts.append(metric_rows(wide, [g]).withColumn("_g", F.lit(i)))
     out = parts[0]
     for p in parts[1:]:

@@ -57,7 +57,7 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), *parts)
 
 
-def materialize(spark: SparkSession, df, name: str):
+def materialize(spark: SparkSession, df, name: str, partition_by: str | None = None):
     """Write ``df`` under the shared checkpoint folder and read it back.
 
     This cuts the lineage (a lost executor re-reads the files instead of
@@ -67,5 +67,9 @@ def materialize(spark: SparkSession, df, name: str):
     """
     import uuid
     path = scratch_path(spark, "materialized", f"{name}-{uuid.uuid4().hex[:12]}")
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        # One folder per value, so each reader prunes to its own.
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     return spark.read.parquet(path)
