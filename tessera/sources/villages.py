@@ -113,3 +113,12 @@ def property_filter(field: str | None, value: str | None) -> Column | None:
         return None
     prop = strip_unicode(F.coalesce(F.col("properties").getItem(field), F.lit("")))
     return prop == strip_unicode(F.lit(value))
+
+
+def require_valid(parsed: DataFrame) -> DataFrame:
+    """Strict mode: raise when any feature fails validation, else return the input."""
+    bad = problems(parsed).limit(5).collect()
+    if bad:
+        listed = ", ".join(f"{r['source_file']}#{r['feature_no']}: {r['reason']}" for r in bad)
+        raise ValueError(f"invalid boundary features: {listed}")
+    return parsed
