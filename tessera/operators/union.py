@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..catalog import GRID_ORIGIN_LAT, GRID_ORIGIN_LON
+from ..session import materialize
 from .geometry import MIN_WEIGHT, cell_weights, ring_table
 
 _FULL = 1.0 - 1e-12
@@ -109,7 +110,9 @@ def union_cell_weights(features: DataFrame, ids: list[str], feature_col: str, ce
                        geom: str = "geometry") -> DataFrame:
     """``(ids…, ix, iy, weight)`` of the union of each region's features."""
     s = float(cell_deg)
-    per = cell_weights(features, [*ids, feature_col], cell_deg, geom)
+    spark = features.sparkSession
+    # Used twice below (cell statistics and the exact cells): stored once.
+    per = materialize(spark, cell_weights(features, [*ids, feature_col], cell_deg, geom), "feature-weights")
     stats = per.groupBy(*ids, "ix", "iy").agg(
         F.count("*").alias("n"), F.max("weight").alias("mx"), F.sum("weight").alias("sw"))
     simple = stats.where((F.col("n") == 1) | (F.col("mx") >= _FULL)).select(

@@ -39,6 +39,9 @@ from ..sources.cases import clean_reports
 from ..sources.observations import OBSERVATION_KEYS, table_path
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def table_stream(spark: SparkSession, data_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A table folder (or single Parquet file) read as a stream of arriving files."""
@@ -107,6 +110,12 @@ def stream_weekly_case_counts(spark: SparkSession, data_dir: str, target: str |
                               end: dt.date = D.END) -> DataFrame:
     """Weekly dengue totals per normalised district, kept current as reports arrive."""
     target, checkpoint = _dirs(spark, "cases", target, checkpoint)
+    # The dedupe state holds every report id ever seen; keep it in RocksDB
+    # (off the JVM heap, checkpointed incrementally) unless a store is chosen.
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    default = not provider or provider.endswith("HDFSBackedStateStoreProvider")
+    if default and not os.path.exists(os.path.join(checkpoint, "state")):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     store = CurrentTable(spark, target, ["region_name_key", "period_start"], "_batch", day_from="period_start")
     totals = weekly_case_totals_stream(table_stream(spark, data_dir, "dengue_reports"), start, end)
 
