@@ -32,7 +32,7 @@ def case_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_case_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How free-text district spellings collapse to join keys, with report counts."""
-    raw = read_table(spark, data_dir, "dengue_reports").dropDuplicates(["report_id"])
+    raw = read_table(spark, data_dir, "dengue_reports").select("report_id", "district").distinct()
     return (raw.select(normalize_name(F.col("district")).alias("region_name_key"), "district")
                .groupBy("region_name_key", "district").agg(F.count("*").alias("report_count")))
 

@@ -126,8 +126,8 @@ def village_weekly_rainfall(spark: SparkSession, data_dir: str, country: str = D
     """Weekly rainfall for every village region (features sharing an id form one region)."""
     v = village_regions(spark, data_dir, country)
     keys = v.groupBy("region_id").agg(
-        F.min_by(F.struct("country", "region_name", "gaul_code", "admin_level"), F.col("feature_no")).alias("k")
-    ).select("k.country", "k.region_name", "region_id", "k.gaul_code", "k.admin_level")
+        *[F.min_by(c, F.col("feature_no")).alias(c) for c in ("country", "region_name", "gaul_code", "admin_level")]
+    ).select("country", "region_name", "region_id", "gaul_code", "admin_level")
     req = PanelRequest(start, end, "weekly", "auto", custom_boundaries=True, admin_level=3)
     strategy = resolve_strategy(req, None)
     w = materialize(spark, cell_weights(v, ["region_id"], GROUPS["rainfall"].cell_deg), "weights-villages")

@@ -47,7 +47,10 @@ def clean_reports(raw: DataFrame, date_col: str = "date", cases_col: str = "deng
     """
     needed = [date_col, cases_col] + ([region_col] if region_col else [])
     require_columns(raw, needed)
-    df = raw.dropDuplicates(["report_id"])
+    # Rows sharing a report_id are copies, so distinct rows over the columns
+    # used here are one per report; grouping on all of them keeps every
+    # aggregation buffer empty (a hash aggregate with map-side reduction).
+    df = raw.select("report_id", "facility_id", *needed).distinct()
     parsed = parse_iso_date(F.col(date_col))
     region = F.col(region_col) if region_col else F.lit(None).cast("string")
     df = df.select(
