@@ -18,6 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import files
 from ..operators.deliveries import latest_per_key
 
 _POINTER = "_CURRENT.json"
@@ -37,11 +38,10 @@ class CurrentTable:
         return os.path.join(self.root, _POINTER)
 
     def _pointer(self) -> dict:
-        try:
-            with open(self._pointer_path()) as fh:
-                return json.load(fh)
-        except FileNotFoundError:
+        text = files.read_text(self.spark, self._pointer_path())
+        if text is None:
             return {"version": 0, "batch_id": None, "parts": {}}
+        return json.loads(text)
 
     def version(self) -> int:
         return int(self._pointer()["version"])
@@ -101,12 +101,10 @@ class CurrentTable:
             .partitionBy("part").parquet(out)
         parts = dict(ptr["parts"])
         for p in touched:
-            if os.path.isdir(self._part_path(nv, p)):
+            if files.is_dir(self.spark, self._part_path(nv, p)):
                 parts[p] = nv
-        os.makedirs(self.root, exist_ok=True)
-        tmp = self._pointer_path() + ".tmp"
-        with open(tmp, "w") as fh:
-            json.dump({"version": nv, "batch_id": batch_id if batch_id is not None else ptr.get("batch_id"),
-                       "parts": parts}, fh)
-        os.replace(tmp, self._pointer_path())
+        files.make_dirs(self.spark, self.root)
+        files.write_text(self.spark, self._pointer_path(), json.dumps(
+            {"version": nv, "batch_id": batch_id if batch_id is not None else ptr.get("batch_id"),
+             "parts": parts}))
         return nv

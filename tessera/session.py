@@ -37,8 +37,10 @@ def build_session(master: str | None = None, app_name: str = "tessera",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage that every executor can reach.
-    When it is unset (a local session, a test) a fresh folder is made and
+    On a cluster this setting names storage that every executor can reach,
+    and it must be set: a folder on the driver's own disk would be invisible
+    to the executors and lost with the driver.  Only a local session (a
+    laptop, a test) with the setting unset gets a fresh folder of its own,
     recorded in the session so that later calls agree.
     """
     sc = spark.sparkContext
@@ -46,6 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir is not set; on a cluster it must name "
+                                   "shared storage that every executor can reach")
             root = tempfile.mkdtemp(prefix="tessera-ckpt-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

@@ -26,6 +26,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import files
 from ..catalog import GROUPS
 from ..functions.periods import period_end_of, period_start_of
 from ..operators.composites import composite_of_current
@@ -50,7 +51,7 @@ def table_stream(spark: SparkSession, data_dir: str, table: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if files.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
@@ -114,7 +115,7 @@ def stream_weekly_case_counts(spark: SparkSession, data_dir: str, target: str |
     # (off the JVM heap, checkpointed incrementally) unless a store is chosen.
     provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
     default = not provider or provider.endswith("HDFSBackedStateStoreProvider")
-    if default and not os.path.exists(os.path.join(checkpoint, "state")):
+    if default and not files.exists(spark, os.path.join(checkpoint, "state")):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     store = CurrentTable(spark, target, ["region_name_key", "period_start"], "_batch", day_from="period_start")
     totals = weekly_case_totals_stream(table_stream(spark, data_dir, "dengue_reports"), start, end)
