@@ -60,8 +60,12 @@ def metadata_rows(spark: SparkSession, country: str, scope: Scope, frequency: st
 def export_bundle(spark: SparkSession, data_dir: str, out_dir: str, scope: Scope, start: dt.date,
                   end: dt.date, frequency: str = "monthly", strategy: str = "auto",
                   buffer_km: float = D.WAVE_BUFFER_KM, beta: float | None = D.BEACH_SLOPE,
-                  with_cases: bool = True) -> dict[str, DataFrame]:
-    """Write data_wide, data_long, merged_dengue, periods, metadata and datasets under ``out_dir``."""
+                  with_cases: bool = True, case_aggregate: str = "sum") -> dict[str, DataFrame]:
+    """Write data_wide, data_long, merged_dengue, periods, metadata and datasets under ``out_dir``.
+
+    ``case_aggregate`` (sum, mean, max or min) reduces the case counts of
+    each district and period before they are merged.
+    """
     check_scope_exists(spark, data_dir, scope)
     regions = resolve_scope(spark, data_dir, scope)
     req = PanelRequest(start, end, frequency, strategy, buffer_km, admin_level=scope.admin_level)
@@ -87,12 +91,15 @@ def export_bundle(spark: SparkSession, data_dir: str, out_dir: str, scope: Scope
     write("data_long", wide_to_long(out["data_wide"]))
     if with_cases:
         clean, _ = load_reports(spark, data_dir)
-        agg = aggregate_cases(clean, start, end, frequency, by_region=True, how="sum")
+        agg = aggregate_cases(clean, start, end, frequency, by_region=True, how=case_aggregate)
         merged = join_cases_by_region(out["data_wide"], agg).orderBy("region_name", "period_start", "region_id")
         write("merged_dengue", merged)
     write("periods", calendar(spark, start, end, frequency).drop("frequency"), small=True)
-    write("metadata", metadata_rows(spark, scope.country, scope, frequency, start, end, buffer_km, beta,
-                                    "dengue_reports" if with_cases else ""), small=True)
+    meta = metadata_rows(spark, scope.country, scope, frequency, start, end, buffer_km, beta,
+                         "dengue_reports" if with_cases else "")
+    if with_cases and case_aggregate != "sum":
+        meta = meta.unionByName(spark.createDataFrame([("dengue_aggregate", case_aggregate)], meta.schema))
+    write("metadata", meta, small=True)
     datasets = spark.createDataFrame(
         [(g, t, ", ".join(TABLE_BANDS.get(t, [])), note) for g, t, note in DATASETS],
         "group string, dataset string, variables string, notes string")
@@ -109,3 +116,20 @@ def export_panel_bundle(spark: SparkSession, data_dir: str, out_dir: str | None
     scope = Scope(D.COUNTRY, admin_level=2, all_regions=True)
     return export_bundle(spark, data_dir, out_dir, scope, D.START, D.END, "monthly", "auto",
                          D.WAVE_BUFFER_KM, D.BEACH_SLOPE)["metric_rows"]
+
+
+def export_panel_bundle_weekly_cases_mean(spark: SparkSession, data_dir: str,
+                                          out_dir: str | None = None) -> DataFrame:
+    """Weekly district export with the mean of reported case counts; returns the case merge.
+
+    The same bundle as the monthly export, with weekly periods counted from
+    the start date, and each district-week's case figure the mean of its
+    reports' counts instead of their sum.
+    """
+    out_dir = out_dir or scratch_path(spark, "exports", uuid.uuid4().hex[:12])
+    scope = Scope(D.COUNTRY, admin_level=2, all_regions=True)
+    tables = export_bundle(spark, data_dir, out_dir, scope, D.START, D.END, "weekly", "auto",
+                           D.WAVE_BUFFER_KM, D.BEACH_SLOPE, case_aggregate="mean")
+    merged = tables["merged_dengue"]
+    rest = [c for c in merged.columns if c not in KEY_COLUMNS]
+    return merged.select(*KEY_COLUMNS, *rest).orderBy("region_name", "period_start", "region_id")

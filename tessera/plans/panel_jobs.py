@@ -89,6 +89,20 @@ def panel_all_groups(spark: SparkSession, data_dir: str, country: str = D.COUNTR
     return rows.orderBy("region_name", "period_start", "region_id", "_g").drop("_g")
 
 
+def province_panel_all_groups_weekly(spark: SparkSession, data_dir: str, country: str = D.COUNTRY,
+                                     start: dt.date = D.START, end: dt.date = D.END,
+                                     strategy: str = "auto") -> DataFrame:
+    """All sixteen metrics per province and week, one row per metric.
+
+    With few provinces and weekly periods the automatic strategy is
+    daily-first, so weekly minima and maxima are means of daily extremes.
+    """
+    regions = admin_regions(spark, data_dir, country, 1)
+    req = PanelRequest(start, end, "weekly", strategy, D.WAVE_BUFFER_KM, admin_level=1)
+    rows = all_groups_metric_rows(spark, data_dir, regions, req)
+    return rows.orderBy("region_name", "period_start", "region_id", "_g").drop("_g")
+
+
 def panel_long_form(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """The wide panel unpivoted: one row per region, period and wide column."""
     rows = panel_all_groups(spark, data_dir, **kw)

@@ -46,6 +46,13 @@ def read_geojson_files(spark: SparkSession, path: str) -> DataFrame:
                         F.col("f.properties").alias("properties"), F.col("f.geometry").alias("geometry"))
 
 
+def read_feature_source(spark: SparkSession, path: str) -> DataFrame:
+    """Features from GeoJSON files, or from a Parquet table stored in the same row layout."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return read_geojson_files(spark, path)
+
+
 def _raw_coordinates(df: DataFrame) -> Column:
     gtype = F.col("geometry.type")
     text = F.col("geometry.coordinates")
