@@ -26,7 +26,8 @@ from ..functions.periods import check_range, period_start_of
 from ..operators.composites import composite
 from ..operators.geometry import buffered_weights, cell_weights
 from ..operators.zonal import attach, direct_summary, rollup_daily, spine, zonal_mean
-from ..session import materialize
+from ..operators.geometry import WEIGHTS_FORMAT
+from ..session import fingerprint, stored_by_content
 
 # Order of panel rows.
 PANEL_ORDER = ["region_name", "period_start", "region_id"]
@@ -79,31 +80,47 @@ def group_weights(regions: DataFrame, group_name: str, wave_buffer_km: float = 5
     return cell_weights(regions, ["region_id"], group.cell_deg)
 
 
+def _grid_key(group_name: str, wave_buffer_km: float) -> str:
+    buffered = group_name == "wave" and wave_buffer_km > 0
+    return f"deg{GROUPS[group_name].cell_deg}{f'-buffer{wave_buffer_km}' if buffered else ''}"
+
+
 def stored_weights(spark: SparkSession, regions: DataFrame, group_name: str,
                    wave_buffer_km: float = 50.0) -> DataFrame:
-    """Group weights written once to the shared checkpoint folder and read back."""
-    return materialize(spark, group_weights(regions, group_name, wave_buffer_km), f"weights-{group_name}")
+    """Group weights stored once under the shared checkpoint folder and read back.
+
+    The stored table is keyed by the content of the regions (ids and
+    geometry), the grid and the buffer, so later runs over the same
+    boundaries reuse it.
+    """
+    return stored_by_content(
+        spark, lambda: group_weights(regions, group_name, wave_buffer_km), "weights",
+        [WEIGHTS_FORMAT, _grid_key(group_name, wave_buffer_km), fingerprint(regions, ["region_id", "geometry"])])
 
 
 def stored_weights_for_groups(spark: SparkSession, regions: DataFrame, groups: list[str],
                               wave_buffer_km: float = 50.0) -> dict[str, DataFrame]:
     """Weights of several groups computed in one job and stored once, by group.
 
-    Groups sharing a grid (and buffer) share one weight table.
+    Groups sharing a grid (and buffer) share one weight table.  The stored
+    tables are keyed like :func:`stored_weights`, so reruns over the same
+    boundaries reuse them.
     """
-    def grid_key(g: str) -> str:
-        buffered = g == "wave" and wave_buffer_km > 0
-        return f"deg{GROUPS[g].cell_deg}{'-buffered' if buffered else ''}"
-
     by_grid: dict[str, str] = {}
     for g in groups:
-        by_grid.setdefault(grid_key(g), g)
-    parts = [group_weights(regions, g, wave_buffer_km).withColumn("grid", F.lit(k)) for k, g in by_grid.items()]
-    allw = parts[0]
-    for p in parts[1:]:
-        allw = allw.unionByName(p)
-    stored = materialize(spark, allw, "weights", partition_by="grid")
-    return {g: stored.where(F.col("grid") == grid_key(g)).drop("grid") for g in groups}
+        by_grid.setdefault(_grid_key(g, wave_buffer_km), g)
+
+    def build() -> DataFrame:
+        parts = [group_weights(regions, g, wave_buffer_km).withColumn("grid", F.lit(k))
+                 for k, g in by_grid.items()]
+        allw = parts[0]
+        for p in parts[1:]:
+            allw = allw.unionByName(p)
+        return allw
+
+    key = [WEIGHTS_FORMAT, *sorted(by_grid), fingerprint(regions, ["region_id", "geometry"])]
+    stored = stored_by_content(spark, build, "weights", key, partition_by="grid")
+    return {g: stored.where(F.col("grid") == _grid_key(g, wave_buffer_km)).drop("grid") for g in groups}
 
 
 def group_period_values(spark: SparkSession, data_dir: str, group_name: str, weights: DataFrame,

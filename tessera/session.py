@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 import tempfile
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from . import files
 
 # Settings every job relies on: UTC wall clock, adaptive execution with
 # skew handling, and a broadcast threshold that Spark checks against
@@ -70,11 +77,50 @@ def materialize(spark: SparkSession, df, name: str, partition_by: str | None = N
     planner the table's real size, so a broadcast is chosen only when the
     stored table is actually small.
     """
-    import uuid
     path = scratch_path(spark, "materialized", f"{name}-{uuid.uuid4().hex[:12]}")
+    _write(df, path, partition_by)
+    return spark.read.parquet(path)
+
+
+def _write(df: DataFrame, path: str, partition_by: str | None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
         # One folder per value, so each reader prunes to its own.
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+
+
+def fingerprint(df: DataFrame, cols: list[str]) -> str:
+    """Digest of the rows of ``cols``, independent of row order and partitioning.
+
+    Row count, the exact (decimal) sum and the xor of 64-bit row hashes,
+    computed in one aggregation on the executors; only one row reaches
+    the driver.
+    """
+    h = F.xxhash64(*cols)
+    r = df.agg(F.count("*").alias("n"), F.sum(h.cast("decimal(38,0)")).alias("s"),
+               F.bit_xor(h).alias("x")).first()
+    return f"{r['n']}:{r['s']}:{r['x']}"
+
+
+def stored_by_content(spark: SparkSession, build: Callable[[], DataFrame], name: str,
+                      key_parts: list[str], partition_by: str | None = None) -> DataFrame:
+    """A derived table stored once per distinct input and reused afterwards.
+
+    ``key_parts`` must identify everything the table depends on (input
+    fingerprints, parameters, a format version).  A finished table is
+    published by replacing a small pointer file after its write succeeded,
+    so a run that fails half-way is never reused, and concurrent runs with
+    the same key each publish a complete table.
+    """
+    key = hashlib.sha1("|".join(key_parts).encode("utf-8")).hexdigest()[:16]
+    pointer = scratch_path(spark, "stored", name, f"{key}.json")
+    text = files.read_text(spark, pointer)
+    if text:
+        path = json.loads(text)["path"]
+        if files.exists(spark, os.path.join(path, "_SUCCESS")):
+            return spark.read.parquet(path)
+    path = scratch_path(spark, "stored", name, f"{key}-{uuid.uuid4().hex[:12]}")
+    _write(build(), path, partition_by)
+    files.write_text(spark, pointer, json.dumps({"path": path, "key": key_parts}))
     return spark.read.parquet(path)
