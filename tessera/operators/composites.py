@@ -150,9 +150,9 @@ def current_observations(spark: SparkSession, data_dir: str, group: Group,
     else:
         picks = [F.first(b).alias(b) for b in bands]
     cur = raw.groupBy("ix", "iy", "bucket", "src", "ts").agg(*picks)
-    for b in bands:
-        if dict(cur.dtypes)[b] == "double":
-            cur = cur.withColumn(b, fx.nan_to_null(F.col(b)))
+    types = dict(cur.dtypes)
+    cur = cur.select("ix", "iy", "bucket", "src", "ts",
+                     *[(fx.nan_to_null(F.col(b)) if types[b] == "double" else F.col(b)).alias(b) for b in bands])
     derived = OBSERVATION_FORMULAS[group.name]()
     return cur.select("ix", "iy", "bucket", "src", "ts", *bands,
                       *[c.alias(n) for n, c in derived.items()])

@@ -37,10 +37,8 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str | None = "inge
     else:
         aggs = [F.first(c).alias(c) for c in values]
     out = df.groupBy(*keys).agg(*aggs)
-    if nan_as_null:
-        for c in _double_bands(out, keys, order_col):
-            out = out.withColumn(c, nan_to_null(F.col(c)))
-    return out.select(*df.columns)
+    doubles = set(_double_bands(out, keys, order_col)) if nan_as_null else set()
+    return out.select(*[(nan_to_null(F.col(c)) if c in doubles else F.col(c)).alias(c) for c in df.columns])
 
 
 def upsert(current: DataFrame, batch: DataFrame, keys: list[str],

@@ -16,12 +16,19 @@ from . import files
 
 # Settings every job relies on: UTC wall clock, adaptive execution with
 # skew handling, and a broadcast threshold that Spark checks against
-# runtime sizes before it broadcasts anything.
+# runtime sizes before it broadcasts anything.  Input splits and shuffle
+# partitions aim at about 128-256 MB each, so a task's share fits in
+# executor memory whatever the table size; set spark.sql.shuffle.partitions
+# high (the largest shuffle divided by 128 MB) and let adaptive execution
+# coalesce the small ones.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.parquet.filterPushdown": "true",
 }
