@@ -27,12 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import files
-from ..catalog import GROUPS
 from ..functions.periods import period_end_of, period_start_of
 from ..operators.composites import composite_of_current
-from ..operators.geometry import cell_weights
 from ..operators.zonal import zonal_mean
 from ..plans import defaults as D
+from ..plans.panel import stored_weights
 from ..plans.store import CurrentTable
 from ..session import scratch_path
 from ..sources.boundaries import admin_regions
@@ -139,12 +138,10 @@ def stream_district_daily_rainfall(spark: SparkSession, data_dir: str, target: s
     rain = CurrentTable(spark, os.path.join(target, "current_rain"), OBSERVATION_KEYS, "ingest_ts")
     daily = CurrentTable(spark, os.path.join(target, "district_daily"), ["region_id", "source_date"],
                          "_batch", day_from="source_date")
-    # The weights do not change while the stream runs: compute them once and
-    # store them, so every micro-batch starts from a written table.
-    wpath = os.path.join(target, "weights")
-    cell_weights(admin_regions(spark, data_dir, country, 2), ["region_id"],
-                 GROUPS["rainfall"].cell_deg).write.mode("overwrite").parquet(wpath)
-    weights = spark.read.parquet(wpath)
+    # The weights do not change while the stream runs: they are stored once
+    # by boundary content, so every micro-batch (and every restart) starts
+    # from a written table.
+    weights = stored_weights(spark, admin_regions(spark, data_dir, country, 2), "rainfall")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if daily.last_batch() is not None and batch_id <= daily.last_batch():

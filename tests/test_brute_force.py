@@ -148,3 +148,27 @@ def test_stream_case_counts_restart_without_double_counting(spark, sf001):
     assert got.keys() == exp.keys()
     for k, v in exp.items():
         assert got[k] == pytest.approx(v)
+
+
+def test_stream_district_rainfall_matches_batch_after_restart(spark, sf001, landing):
+    root, folder, staged, n = landing
+    src = os.path.join(sf001, "gaul_level2.parquet")
+    dst = os.path.join(root, "gaul_level2.parquet")
+    if os.path.isdir(src):
+        shutil.copytree(src, dst)
+    else:
+        shutil.copy(src, dst)
+    target, ckpt = os.path.join(root, "district"), os.path.join(root, "district-ckpt")
+    _release(staged, folder, 0, n // 2)
+    stream_jobs.stream_district_daily_rainfall(spark, root, target, ckpt)
+    _release(staged, folder, n // 2, n)
+    out = stream_jobs.stream_district_daily_rainfall(spark, root, target, ckpt)
+    expect = panel_jobs.zonal_daily_rainfall(spark, sf001)
+    got = {(r["region_id"], r["source_date"]): r["rainfall_chirps_mm"] for r in out.collect()}
+    exp = {(r["region_id"], r["source_date"]): r["rainfall_chirps_mm"] for r in expect.collect()}
+    assert got.keys() == exp.keys()
+    for k, v in exp.items():
+        if v is None:
+            assert got[k] is None
+        else:
+            assert got[k] == pytest.approx(v, rel=1e-9)
