@@ -7,16 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..catalog import GROUPS
 from ..functions.text import strip_unicode
 from ..operators.geometry import cell_weights
 from ..operators.union import union_cell_weights
 from ..operators.zonal import spine
-from ..session import materialize
 from ..sources.villages import (PARENT_PROP, parse_features, problems, read_features,
                                 repeated_ids, standardize_features)
 from . import defaults as D
-from .panel import PanelRequest, group_panel, order_panel, resolve_strategy
+from .panel import PanelRequest, group_panel, order_panel, resolve_strategy, stored_weights
 
 # Features inspected per file when listing property names.
 PROFILE_FEATURES = 50
@@ -130,6 +128,6 @@ def village_weekly_rainfall(spark: SparkSession, data_dir: str, country: str = D
     ).select("country", "region_name", "region_id", "gaul_code", "admin_level")
     req = PanelRequest(start, end, "weekly", "auto", custom_boundaries=True, admin_level=3)
     strategy = resolve_strategy(req, None)
-    w = materialize(spark, cell_weights(v, ["region_id"], GROUPS["rainfall"].cell_deg), "weights-villages")
+    w = stored_weights(spark, v, "rainfall")
     sp = spine(keys, start, end, "weekly")
     return order_panel(group_panel(spark, data_dir, v, "rainfall", req, strategy, weights=w, spine_df=sp))
