@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import (DIRECT_PERIOD_REGION_THRESHOLD, GROUPS, KEY_COLUMNS, STRATEGIES,
-                       group_value_columns, metric_family)
+                       group_value_columns)
 from ..functions.periods import check_range, period_start_of
 from ..operators.composites import composite
 from ..operators.geometry import buffered_weights, cell_weights
@@ -169,20 +169,21 @@ def outer_join_groups(frames: list[DataFrame]) -> DataFrame:
 
 
 def metric_rows(wide: DataFrame, groups: list[str]) -> DataFrame:
-    """One row per panel row and metric: value, daily_mean, daily_min, daily_max, valid_days."""
+    """One row per panel row and metric: value, daily_mean, daily_min, daily_max, valid_days.
+
+    Written as one SQL projection (``inline`` over an array of structs), so
+    the plan is built in a single call however many metrics there are.
+    """
     structs = []
     for g in groups:
         for m in GROUPS[g].metrics:
-            fam = metric_family(m)
-            dm = F.col(f"{m.column}_daily_mean") if GROUPS[g].summed else F.lit(None).cast("double")
-            structs.append(F.struct(
-                F.lit(m.column).alias("metric"), F.col(m.column).cast("double").alias("value"),
-                dm.cast("double").alias("daily_mean"),
-                F.col(f"{m.column}_daily_min").cast("double").alias("daily_min"),
-                F.col(f"{m.column}_daily_max").cast("double").alias("daily_max"),
-                F.col(f"{m.column}_valid_days").cast("long").alias("valid_days")))
-            assert fam[0] == m.column
-    return wide.select(*KEY_COLUMNS, F.explode(F.array(*structs)).alias("r")).select(*KEY_COLUMNS, "r.*")
+            c = m.column
+            dm = f"CAST(`{c}_daily_mean` AS DOUBLE)" if GROUPS[g].summed else "CAST(NULL AS DOUBLE)"
+            structs.append(
+                f"named_struct('metric', '{c}', 'value', CAST(`{c}` AS DOUBLE), 'daily_mean', {dm}, "
+                f"'daily_min', CAST(`{c}_daily_min` AS DOUBLE), 'daily_max', CAST(`{c}_daily_max` AS DOUBLE), "
+                f"'valid_days', CAST(`{c}_valid_days` AS BIGINT))")
+    return wide.selectExpr(*[f"`{k}`" for k in KEY_COLUMNS], f"inline(array({', '.join(structs)}))")
 
 
 def all_groups_metric_rows(spark: SparkSession, data_dir: str, regions: DataFrame,
