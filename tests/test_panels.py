@@ -235,3 +235,19 @@ def test_workbook_reuses_complete_checkpoints(spark, two_cell_dir):
     assert cov["rainfall"]["row_count"] == 1 and cov["rainfall"]["non_null_pct"] == 100.0
     assert len(meta) == 19
     assert json.loads(json.dumps(meta))["selected_variables"] == "temp_mean, rainfall"
+
+
+def test_automatic_strategy_rules():
+    from tessera.plans.panel import PanelRequest, resolve_strategy
+    a, b = dt.date(2023, 1, 1), dt.date(2023, 12, 31)
+    monthly = PanelRequest(a, b, "monthly", "auto", admin_level=2)
+    assert resolve_strategy(monthly, 74) == "daily_first"
+    assert resolve_strategy(monthly, 75) == "direct_period"
+    assert resolve_strategy(PanelRequest(a, b, "daily", "auto", admin_level=1), 3) == "direct_period"
+    assert resolve_strategy(PanelRequest(a, b, "weekly", "auto", custom_boundaries=True), 3) == "direct_period"
+    assert resolve_strategy(PanelRequest(a, b, "weekly", "auto", admin_level=3), 3) == "direct_period"
+    # An explicit choice always wins, whatever the region count.
+    assert resolve_strategy(PanelRequest(a, b, "monthly", "daily_first", admin_level=2), 500) == "daily_first"
+    assert resolve_strategy(PanelRequest(a, b, "monthly", "direct_period", admin_level=2), 1) == "direct_period"
+    with pytest.raises(ValueError):
+        resolve_strategy(PanelRequest(a, b, "monthly", "fastest", admin_level=2), 1)
