@@ -251,3 +251,47 @@ def test_automatic_strategy_rules():
     assert resolve_strategy(PanelRequest(a, b, "monthly", "direct_period", admin_level=2), 1) == "direct_period"
     with pytest.raises(ValueError):
         resolve_strategy(PanelRequest(a, b, "monthly", "fastest", admin_level=2), 1)
+
+
+def test_wave_runup_on_a_coastal_and_an_inland_district(spark):
+    """Run-up from the buffered regional wave means; inland districts stay NULL.
+
+    The coastal district covers wave cells (0,0) and (1,0), which carry no
+    wave values (land); the offshore cell (2,0) lies within 50 km of its
+    east edge.  Its current values are H = 1, 2, 3 m and T = 8, 10, 12 s
+    (a preliminary 9 m is revised to 1 m), so the month's H is 2 m and T is
+    10 s.  The inland district lies about 100 km from any wave cell.
+    """
+    from tessera.plans.panel_jobs import wave_runup_monthly
+    root = tempfile.mkdtemp(prefix="tessera-wave-")
+    early, late = dt.datetime(2024, 1, 3), dt.datetime(2024, 2, 1)
+    wave = [(0, 0, ts(D1, 0), None, None, early), (1, 0, ts(D1, 0), None, None, early),
+            (2, 0, ts(D1, 0), 9.0, 8.0, early), (2, 0, ts(D1, 0), 1.0, 8.0, late),
+            (2, 0, ts(D1, 1), 2.0, 10.0, early), (2, 0, ts(D2, 0), 3.0, 12.0, early)]
+    spark.createDataFrame(wave, "ix int, iy int, ts timestamp_ntz, "
+                                "significant_height_of_combined_wind_waves_and_swell double, "
+                                "mean_wave_period double, ingest_ts timestamp_ntz") \
+        .write.parquet(os.path.join(root, "era5_wave.parquet"))
+    coast = [(95.0, -10.0), (95.5, -10.0), (95.5, -9.75), (95.0, -9.75), (95.0, -10.0)]
+    inland = [(96.5, -10.0), (97.0, -10.0), (97.0, -9.75), (96.5, -9.75), (96.5, -10.0)]
+    l2 = [(1001.0, "Kabupaten Pantai", 1.0, "Provinsi Uji", "Negeri Uji", [[coast]]),
+          (1002.0, "Kabupaten Darat", 1.0, "Provinsi Uji", "Negeri Uji", [[inland]])]
+    spark.createDataFrame(l2, T.StructType([
+        T.StructField("ADM2_CODE", T.DoubleType()), T.StructField("ADM2_NAME", T.StringType()),
+        T.StructField("ADM1_CODE", T.DoubleType()), T.StructField("ADM1_NAME", T.StringType()),
+        T.StructField("ADM0_NAME", T.StringType()), T.StructField("geometry", GEOM)])) \
+        .write.parquet(os.path.join(root, "gaul_level2.parquet"))
+    rows = {r["region_id"]: r for r in wave_runup_monthly(spark, root, "Negeri Uji", D1, D2).collect()}
+    assert set(rows) == {"1001", "1002"}
+    c = rows["1001"]
+    assert c["period_start"] == D1
+    assert c["wave_sig_height_m"] == pytest.approx(2.0)
+    assert c["wave_mean_period_s"] == pytest.approx(10.0)
+    length = 9.81 * 10.0 ** 2 / (2 * 3.141592653589793)
+    beta = 0.1
+    runup = 1.1 * (0.35 * beta * (2.0 * length) ** 0.5 + (2.0 * length * (0.563 * beta ** 2 + 0.004)) ** 0.5 / 2)
+    assert c["wave_deepwater_wavelength_m"] == pytest.approx(length, rel=1e-12)
+    assert c["runup_stockdon_proxy_m"] == pytest.approx(runup, rel=1e-12)
+    i = rows["1002"]
+    assert all(i[k] is None for k in ("wave_sig_height_m", "wave_mean_period_s",
+                                      "wave_deepwater_wavelength_m", "runup_stockdon_proxy_m"))
