@@ -81,15 +81,22 @@ def _partial_mean_above(lo: Column, hi: Column, c: Column) -> Column:
              .otherwise((hi - c) * (hi - c) / (2.0 * (hi - lo))))
 
 
-def cell_weights(regions: DataFrame, ids: list[str], cell_deg: float,
+def cell_weights(regions: DataFrame, ids: list[str], cell_deg: float | str,
                  geom: str = "geometry", min_weight: float = MIN_WEIGHT) -> DataFrame:
     """``(ids…, ix, iy, weight)``: the fraction of each grid cell a region covers.
 
     Cell ``(ix, iy)`` spans longitude ``95 + ix*s`` to ``95 + (ix+1)*s`` and
     latitude ``-10 + iy*s`` onward.  Parts of one region must not overlap
-    (they add up); weights are capped at 1.
+    (they add up); weights are capped at 1.  ``cell_deg`` is the cell size
+    in degrees, or the name of one of ``ids`` holding it per row, so that
+    several grids are computed in one pass over the boundaries.
     """
-    s = float(cell_deg)
+    if isinstance(cell_deg, str):
+        if cell_deg not in ids:
+            raise ValueError(f"the cell size column {cell_deg!r} must be one of the ids")
+        s = F.col(cell_deg)
+    else:
+        s = F.lit(float(cell_deg))
     e = edge_table(regions, ids, geom)
     # Work in cell units.
     X1 = (F.col("x1") - GRID_ORIGIN_LON) / s

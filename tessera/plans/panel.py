@@ -24,9 +24,8 @@ from ..catalog import (DIRECT_PERIOD_REGION_THRESHOLD, GROUPS, KEY_COLUMNS, STRA
                        group_value_columns)
 from ..functions.periods import check_range, period_start_of
 from ..operators.composites import composite
-from ..operators.geometry import buffered_weights, cell_weights
+from ..operators.geometry import WEIGHTS_FORMAT, buffered_weights, cell_weights
 from ..operators.zonal import attach, direct_summary, rollup_daily, spine, zonal_mean
-from ..operators.geometry import WEIGHTS_FORMAT
 from ..session import fingerprint, stored_by_content
 
 # Order of panel rows.
@@ -80,9 +79,13 @@ def group_weights(regions: DataFrame, group_name: str, wave_buffer_km: float = 5
     return cell_weights(regions, ["region_id"], group.cell_deg)
 
 
+def _buffered(group_name: str, wave_buffer_km: float) -> bool:
+    return group_name == "wave" and wave_buffer_km > 0
+
+
 def _grid_key(group_name: str, wave_buffer_km: float) -> str:
-    buffered = group_name == "wave" and wave_buffer_km > 0
-    return f"deg{GROUPS[group_name].cell_deg}{f'-buffer{wave_buffer_km}' if buffered else ''}"
+    suffix = f"-buffer{wave_buffer_km}" if _buffered(group_name, wave_buffer_km) else ""
+    return f"deg{GROUPS[group_name].cell_deg}{suffix}"
 
 
 def stored_weights(spark: SparkSession, regions: DataFrame, group_name: str,
@@ -111,8 +114,17 @@ def stored_weights_for_groups(spark: SparkSession, regions: DataFrame, groups: l
         by_grid.setdefault(_grid_key(g, wave_buffer_km), g)
 
     def build() -> DataFrame:
-        parts = [group_weights(regions, g, wave_buffer_km).withColumn("grid", F.lit(k))
-                 for k, g in by_grid.items()]
+        # Unbuffered grids in one pass: each region once per cell size.
+        plain = {k: GROUPS[g].cell_deg for k, g in by_grid.items() if not _buffered(g, wave_buffer_km)}
+        parts = []
+        if plain:
+            sizes = F.explode(F.array(*[F.struct(F.lit(k).alias("grid"), F.lit(float(d)).alias("cell_deg"))
+                                        for k, d in plain.items()]))
+            grids = regions.select("region_id", "geometry", sizes.alias("_g")).select(
+                "region_id", "geometry", "_g.grid", "_g.cell_deg")
+            parts.append(cell_weights(grids, ["grid", "cell_deg", "region_id"], "cell_deg").drop("cell_deg"))
+        parts += [group_weights(regions, g, wave_buffer_km).withColumn("grid", F.lit(k))
+                  for k, g in by_grid.items() if _buffered(g, wave_buffer_km)]
         allw = parts[0]
         for p in parts[1:]:
             allw = allw.unionByName(p)

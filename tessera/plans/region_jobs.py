@@ -56,12 +56,10 @@ def count_region_matches(spark: SparkSession, data_dir: str, country: str = D.CO
 def region_cell_weights(spark: SparkSession, data_dir: str, country: str = D.COUNTRY) -> DataFrame:
     """Covered fraction of every cell of every observation grid, per district."""
     regions = admin_regions(spark, data_dir, country, 2)
-    parts = [cell_weights(regions, ["region_id"], s).select(F.lit(s).alias("cell_deg"), "region_id", "ix", "iy", "weight")
-             for s in GRID_SIZES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # Every grid in one pass: each district once per cell size.
+    grids = regions.select("*", F.explode(F.array(*[F.lit(float(s)) for s in GRID_SIZES])).alias("cell_deg"))
+    return cell_weights(grids, ["cell_deg", "region_id"], "cell_deg").select(
+        "cell_deg", "region_id", "ix", "iy", "weight")
 
 
 def dissolve_by_name_weights(spark: SparkSession, data_dir: str, country: str = D.COUNTRY,
