@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..catalog import GRID_ORIGIN_LAT, GRID_ORIGIN_LON
-from ..session import materialize
-from .geometry import MIN_WEIGHT, cell_weights, ring_table
+from ..session import fingerprint, stored_by_content
+from .geometry import MIN_WEIGHT, WEIGHTS_FORMAT, cell_weights, ring_table
 
 _FULL = 1.0 - 1e-12
 
@@ -111,8 +111,12 @@ def union_cell_weights(features: DataFrame, ids: list[str], feature_col: str, ce
     """``(ids…, ix, iy, weight)`` of the union of each region's features."""
     s = float(cell_deg)
     spark = features.sparkSession
-    # Used twice below (cell statistics and the exact cells): stored once.
-    per = materialize(spark, cell_weights(features, [*ids, feature_col], cell_deg, geom), "feature-weights")
+    # Used twice below (cell statistics and the exact cells): stored once,
+    # keyed by the features' content, so reruns over the same features reuse it.
+    per = stored_by_content(
+        spark, lambda: cell_weights(features, [*ids, feature_col], cell_deg, geom), "feature-weights",
+        [WEIGHTS_FORMAT, f"deg{float(cell_deg)}", ",".join([*ids, feature_col, geom]),
+         fingerprint(features, [*ids, feature_col, geom])])
     stats = per.groupBy(*ids, "ix", "iy").agg(
         F.count("*").alias("n"), F.max("weight").alias("mx"), F.sum("weight").alias("sw"))
     simple = stats.where((F.col("n") == 1) | (F.col("mx") >= _FULL)).select(

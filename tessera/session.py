@@ -76,19 +76,6 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), *parts)
 
 
-def materialize(spark: SparkSession, df, name: str, partition_by: str | None = None):
-    """Write ``df`` under the shared checkpoint folder and read it back.
-
-    This cuts the lineage (a lost executor re-reads the files instead of
-    recomputing), lets several later plans reuse the result, and gives the
-    planner the table's real size, so a broadcast is chosen only when the
-    stored table is actually small.
-    """
-    path = scratch_path(spark, "materialized", f"{name}-{uuid.uuid4().hex[:12]}")
-    _write(df, path, partition_by)
-    return spark.read.parquet(path)
-
-
 def _write(df: DataFrame, path: str, partition_by: str | None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
