@@ -102,9 +102,9 @@ def linked_spans(text: Column, base: Column) -> Column:
     return F.when(has_access, spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
-def span_text(spans: Column) -> Column:
+def span_text(spans: Column, names: tuple[str, ...] = KINDS) -> Column:
     """``kind:start:end`` of every span, joined by commas."""
-    kinds = F.array(*map(F.lit, KINDS))
+    kinds = F.array(*map(F.lit, names))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", F.element_at(kinds, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 

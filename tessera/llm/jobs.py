@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (benchmark_leaks, byte_pairs, credentials, language, line_runs, quality_embeddings,
-                         quality_rules, url_rules)
+from tessera.llm import (benchmark_leaks, byte_pairs, credentials, language, line_runs, near_duplicates,
+                         personal_data, quality_embeddings, quality_rules, url_rules)
 from tessera.llm.samples import key_remainder
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -93,3 +93,20 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     found = benchmark_leaks.find_leaks(documents, read(spark, folder, "benchmark"))
     return found.select("doc_id", F.inline("leaks"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of documents: three-word shingles, similarity of at least 85 %."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicates.group_near_duplicates(documents, shingle=3, percent=85)
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all spans."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    model = personal_data.learn_field(documents)
+    found = documents.select("doc_id", personal_data.find_personal_data(spark, "text", model).alias("v")).select("doc_id", "v.*")
+    counts = [credentials.count_kind(F.col("base"), i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts,
+                        F.sha2(credentials.span_text(F.col("base"), personal_data.KINDS), 256).alias("base_sha256"),
+                        credentials.span_text(F.array_sort(F.concat("base", "added")), personal_data.KINDS).alias("spans"))
