@@ -64,16 +64,19 @@ class LineRuns:
         rows.sortWithinPartitions(*LINE).write.parquet(path)
         return rows.sparkSession.read.parquet(path)
 
-    def all_lines(self) -> DataFrame | None:
-        """Every line of the runs with its document count and largest id."""
+    def settled(self) -> DataFrame | None:
+        """Lines found in enough documents.
+
+        They are stored, so a join with them reads two plain shuffles and
+        a line that very many documents hold can be split over tasks.
+        """
         runs = [run for level in self.levels for run in level]
-        return merge_runs(runs) if runs else None
+        return self._store(merge_runs(runs).where(F.col("documents") >= MIN_DOCUMENTS)) if runs else None
 
     def add(self, lines: DataFrame) -> None:
         """Index one batch; its ids are smaller than those of earlier batches."""
-        settled = self.all_lines()
+        settled = self.settled()
         if settled is not None:
-            settled = settled.where(F.col("documents") >= MIN_DOCUMENTS)
             lines = lines.join(settled.hint("merge"), LINE, "left_anti")
         run = lines.groupBy(*LINE).agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("largest"))
         self.levels[0].append(self._store(run))
@@ -112,8 +115,7 @@ def drop_shared_lines(documents: DataFrame) -> DataFrame:
     for low, high in zip([*bounds, None], [None, *bounds]):
         batch = lines if low is None else lines.where(F.col("doc_id") >= int(low))
         runs.add(batch if high is None else batch.where(F.col("doc_id") < int(high)))
-    shared = runs.all_lines().where(F.col("documents") >= MIN_DOCUMENTS)
-    dropped = (lines.join(shared, LINE).where(F.col("doc_id") < F.col("largest"))
+    dropped = (lines.join(runs.settled(), LINE).where(F.col("doc_id") < F.col("largest"))
                .groupBy("doc_id", "version").agg(F.collect_set("at").alias("gone")))
     rows = documents.drop("n_lines", "n_dropped").withColumn("version", text_version(F.col("text")))
     joined = rows.join(dropped, ["doc_id", "version"], "left")
