@@ -8,7 +8,7 @@ each block finds every item within that radius.  Candidates are settled by
 the exact weighted similarity of their five-word shingles.
 
 Window sizes are rounded down to a geometric scale to keep them few; an
-item is fingerprinted by as many leading words, and compared whole.
+item is fingerprinted by as many leading words, and compared whole.  Letter case does not count.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text_arrays import (code_points, lower_ascii, shingle_hashes, take_ranges, text_chunks, word_bounds,
-                                     word_hashes)
+from tessera.llm.text_arrays import code_points, shingle_hashes, take_ranges, text_chunks, word_bounds, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -52,8 +51,7 @@ def fingerprints(votes: np.ndarray, size: int) -> np.ndarray:
 
 
 def text_words(text: str) -> np.ndarray:
-    chars, _ = code_points([text])
-    chars = lower_ascii(chars)
+    chars, _ = code_points([text.lower()])
     return word_hashes(chars, *word_bounds(chars))
 
 
@@ -106,8 +104,7 @@ class ItemIndex:
 
     def leaks(self, texts: list[str]) -> list[dict[int, float]]:
         """For each text, the benchmark items in it and their best similarity."""
-        chars, offsets = code_points(texts)
-        chars = lower_ascii(chars)
+        chars, offsets = code_points([text.lower() for text in texts])
         starts, ends = word_bounds(chars)
         words = word_hashes(chars, starts, ends)
         bounds = np.searchsorted(starts, offsets)

@@ -92,7 +92,8 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark passages: one row per document and item."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
     found = benchmark_leaks.find_leaks(documents, read(spark, folder, "benchmark"))
-    return found.select("doc_id", F.inline("leaks"))
+    # An outer generator: a plain one adds a filter on the list, which would search every text twice.
+    return found.select("doc_id", F.inline_outer("leaks")).where("item_id is not null")
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
