@@ -82,7 +82,9 @@ def _near(parts: Column, backward: bool) -> Column:
 
     out = F.array().cast("array<struct<start:int,kind:int,end:int,by_access:boolean,by_secret:boolean>>")
     start = F.struct(far.alias("access"), far.alias("secret"), out.alias("out"))
-    return F.aggregate(F.reverse(parts) if backward else parts, start, step, lambda acc: acc["out"])
+    if backward:
+        return F.reverse(F.aggregate(F.reverse(parts), start, step, lambda acc: acc["out"]))
+    return F.aggregate(parts, start, step, lambda acc: acc["out"])
 
 
 def linked_spans(text: Column, base: Column) -> Column:
