@@ -37,6 +37,16 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """Name, size and time of change of every file below a folder, one a line; changes whenever a file does."""
+    fs, p = _fs_path(spark, path)
+    found, lines = fs.listFiles(p, True), []
+    while found.hasNext():
+        f = found.next()
+        lines.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join(sorted(lines))
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     fs.mkdirs(p)

@@ -74,10 +74,13 @@ def spine(regions: DataFrame, start: dt.date, end: dt.date, frequency: str) -> D
     """Every region times every period, with the nine panel keys.
 
     Generated by exploding each region's period array, so no join is
-    involved and the row count is exactly regions x periods.
+    involved and the row count is exactly regions x periods.  A region made
+    of several boundary rows (a dissolved scope, a name held twice) counts
+    once.
     """
     ps = F.explode(period_starts(start, end, frequency)).alias("period_start")
-    base = regions.select("country", "region_name", "region_id", "gaul_code", "admin_level", ps)
+    keys = regions.select("country", "region_name", "region_id", "gaul_code", "admin_level").distinct()
+    base = keys.select("*", ps)
     pe = period_end_of(F.col("period_start"), end, frequency)
     return base.select(
         "country", "region_name", "region_id", "gaul_code", F.col("admin_level").cast("int"),

@@ -58,7 +58,7 @@ def metadata_rows(spark: SparkSession, country: str, scope: Scope, frequency: st
 
 
 def export_bundle(spark: SparkSession, data_dir: str, out_dir: str, scope: Scope, start: dt.date,
-                  end: dt.date, frequency: str = "monthly", strategy: str = "auto",
+                  end: dt.date, frequency: str = "monthly", strategy: str = "daily_first",
                   buffer_km: float = D.WAVE_BUFFER_KM, beta: float | None = D.BEACH_SLOPE,
                   with_cases: bool = True, case_aggregate: str = "sum") -> dict[str, DataFrame]:
     """Write data_wide, data_long, merged_dengue, periods, metadata and datasets under ``out_dir``.
@@ -128,7 +128,7 @@ def export_panel_bundle_weekly_cases_mean(spark: SparkSession, data_dir: str,
     """
     out_dir = out_dir or scratch_path(spark, "exports", uuid.uuid4().hex[:12])
     scope = Scope(D.COUNTRY, admin_level=2, all_regions=True)
-    tables = export_bundle(spark, data_dir, out_dir, scope, D.START, D.END, "weekly", "auto",
+    tables = export_bundle(spark, data_dir, out_dir, scope, D.START, D.END, "weekly", "daily_first",
                            D.WAVE_BUFFER_KM, D.BEACH_SLOPE, case_aggregate="mean")
     merged = tables["merged_dengue"]
     rest = [c for c in merged.columns if c not in KEY_COLUMNS]

@@ -37,7 +37,7 @@ class PanelRequest:
     start: dt.date
     end: dt.date
     frequency: str = "monthly"
-    strategy: str = "auto"
+    strategy: str = "daily_first"
     wave_buffer_km: float = 50.0
     custom_boundaries: bool = False
     admin_level: int = 1

@@ -91,7 +91,7 @@ def panel_all_groups(spark: SparkSession, data_dir: str, country: str = D.COUNTR
 
 def province_panel_all_groups_weekly(spark: SparkSession, data_dir: str, country: str = D.COUNTRY,
                                      start: dt.date = D.START, end: dt.date = D.END,
-                                     strategy: str = "auto") -> DataFrame:
+                                     strategy: str = "daily_first") -> DataFrame:
     """All sixteen metrics per province and week, one row per metric.
 
     With few provinces and weekly periods the automatic strategy is

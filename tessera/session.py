@@ -58,17 +58,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     recorded in the session so that later calls agree.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    # The configured folder itself: Spark's own checkpoint folder below it is new for every session.
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
-        if not root:
-            if not sc.master.startswith("local"):
-                raise RuntimeError("spark.checkpoint.dir is not set; on a cluster it must name "
-                                   "shared storage that every executor can reach")
-            root = tempfile.mkdtemp(prefix="tessera-ckpt-")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; on a cluster it must name "
+                               "shared storage that every executor can reach")
+        root = tempfile.mkdtemp(prefix="tessera-ckpt-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
-    return root.removeprefix("file:")
+    return root.removeprefix("file://").removeprefix("file:")
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:

@@ -60,8 +60,11 @@ def _raw_coordinates(df: DataFrame) -> Column:
     return F.from_json(wrapped, _NESTED)
 
 
-def parse_features(df: DataFrame) -> DataFrame:
-    """Add ``source_type``, ``reason`` (NULL when valid) and 2-D ``geometry``."""
+def parse_features(df: DataFrame, name_field: str = NAME_PROP) -> DataFrame:
+    """Add ``source_type``, ``reason`` (NULL when valid) and 2-D ``geometry``.
+
+    ``name_field`` is the property that must hold a name.
+    """
     gtype = F.col("geometry.type")
     missing = (F.col("geometry").isNull() | gtype.isNull() | F.col("geometry.coordinates").isNull())
     unsupported = ~gtype.isin(*SUPPORTED_TYPES)
@@ -70,7 +73,7 @@ def parse_features(df: DataFrame) -> DataFrame:
         F.flatten(F.flatten(F.transform(raw, lambda p: F.transform(p, lambda r: F.transform(r, lambda q: F.size(q)))))),
         F.lit(1 << 30), lambda acc, n: F.least(acc, n))
     short = raw.isNull() | (min_len < 2)
-    name = blank_to_null(F.col("properties").getItem(NAME_PROP))
+    name = blank_to_null(F.col("properties").getItem(name_field))
     reason = (F.when(missing, REASONS[0]).when(unsupported, REASONS[1])
                .when(short, REASONS[2]).when(name.isNull(), REASONS[3]))
     geom2d = F.transform(raw, lambda p: F.transform(

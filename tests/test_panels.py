@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import json
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -237,6 +239,44 @@ def test_workbook_reuses_complete_checkpoints(spark, two_cell_dir):
     assert json.loads(json.dumps(meta))["selected_variables"] == "temp_mean, rainfall"
 
 
+def test_workbook_results_stay_readable_and_follow_the_tables(spark, two_cell_dir):
+    from tessera.plans.workbook import AreaConfig, WorkbookConfig, run_workbook
+    root = tempfile.mkdtemp(prefix="tessera-wb-data-")
+    shutil.copytree(two_cell_dir, root, dirs_exist_ok=True)
+    area = AreaConfig(country="Negeri Uji", admin_level=2, all_regions=True, frequency="weekly", start_date=D1, end_date=D2)
+    cfg = WorkbookConfig(area, ("rainfall",))
+    cache = tempfile.mkdtemp(prefix="tessera-wb-")
+    first = run_workbook(spark, root, cfg, cache)
+    again, changed = [], []
+    run_workbook(spark, root, cfg, cache, again)
+    # The earlier result is still there after a later run.
+    assert first["Selected_Data"].count() == 1
+    with open(os.path.join(root, "note.txt"), "w") as extra:
+        extra.write("another file among the tables")
+    run_workbook(spark, root, cfg, cache, changed)
+    assert [s for _, s in again] == ["reused"] and [s for _, s in changed] == ["computed"]
+
+
+def test_spine_has_one_row_for_each_region_and_period(spark):
+    from tessera.operators.zonal import spine
+    row = ("Negeri Uji", "Negeri Uji", "Negeri Uji", None, 0)
+    regions = spark.createDataFrame([row + (1,), row + (2,)], "country string, region_name string, region_id string, "
+                                    "gaul_code string, admin_level int, part int")
+    assert spine(regions, dt.date(2023, 1, 1), dt.date(2023, 3, 31), "monthly").count() == 3
+
+
+def test_features_are_named_by_the_property_the_user_chose(spark):
+    from tessera.plans.workbook import AreaConfig, area_regions
+    ring = "[[[95.0,-10.0],[95.1,-10.0],[95.1,-9.9],[95.0,-10.0]]]"
+    path = os.path.join(tempfile.mkdtemp(prefix="tessera-geo-"), "features.parquet")
+    spark.sql(f"SELECT 1L AS feature_no, 'a' AS source_file, map('village', 'Desa A') AS properties, "
+              f"named_struct('type', 'Polygon', 'coordinates', '{ring}') AS geometry").write.parquet(path)
+    area = AreaConfig("Negeri Uji", boundary_mode="custom_geojson", custom_geojson_path=path, custom_region_name_field="village")
+    assert [r["region_name"] for r in area_regions(spark, "", area).collect()] == ["Desa A"]
+    with pytest.raises(ValueError):
+        area_regions(spark, "", dataclasses.replace(area, custom_region_name_field="name"))
+
+
 def test_automatic_strategy_rules():
     from tessera.plans.panel import PanelRequest, resolve_strategy
     a, b = dt.date(2023, 1, 1), dt.date(2023, 12, 31)
