@@ -265,6 +265,16 @@ def _offsets(lengths: list[np.ndarray]) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(np.concatenate([*lengths, np.zeros(0, np.int64)])))).astype(np.int32)
 
 
+def _ids(ids: Column | str) -> Column:
+    """Ids with null as none.
+
+    The expression around the ids also keeps Spark from chaining two
+    functions into one call each, which would encode every text again for
+    every use of its ids.
+    """
+    return F.coalesce(ids, F.array().cast("array<int>"))
+
+
 def encode(text: Column | str, codec: Broadcast) -> Column:
     """Token ids of a text column, ``array<int>``."""
 
@@ -291,7 +301,7 @@ def decode(ids: Column | str, codec: Broadcast) -> Column:
         bounds = _offsets(sizes)[np.concatenate(([0], ends))]
         return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(bounds), pa.py_buffer(b"".join(data))])
 
-    return bytes_of(ids)
+    return bytes_of(_ids(ids))
 
 
 def packed_ids(ids: Column | str) -> Column:
@@ -303,7 +313,7 @@ def packed_ids(ids: Column | str) -> Column:
         return pa.Array.from_buffers(pa.binary(), len(lists),
                                      [None, pa.py_buffer(_offsets([4 * _lengths(lists)])), pa.py_buffer(values.tobytes())])
 
-    return pack(ids)
+    return pack(_ids(ids))
 
 
 def _lengths(lists: pa.Array) -> np.ndarray:
