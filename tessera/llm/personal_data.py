@@ -15,8 +15,11 @@ texts have none.  Found spans of the field never touch those of a pattern.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -152,9 +155,22 @@ class SpanField:
         self.follow += rate * follow
 
 
+def overlap_test(spans: list[Span]) -> Callable[[int, int], bool]:
+    """Tells whether a range overlaps any of the spans, which are sorted by start."""
+    starts = [start for start, _, _ in spans]
+    reach = list(accumulate((end for _, _, end in spans), max))
+
+    def overlaps(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+
+    return overlaps
+
+
 def zones(text: str, taken: list[Span]) -> list[list[tuple[int, int]]]:
     """Word bounds around digit groups and spelled-out addresses that no pattern has taken."""
-    hits = [m.span() for m in TRIGGER.finditer(text) if not any(s < m.end() and m.start() < e for s, _, e in taken)]
+    overlaps = overlap_test(taken)
+    hits = [m.span() for m in TRIGGER.finditer(text) if not overlaps(*m.span())]
     if not hits:
         return []
     words = [m.span() for m in WORD.finditer(text)]
@@ -174,7 +190,7 @@ def zones(text: str, taken: list[Span]) -> list[list[tuple[int, int]]]:
 def all_spans(text: str, model: SpanField) -> tuple[list[Span], list[Span]]:
     """Spans of the patterns, and those that only the field finds."""
     base = pattern_spans(text)
-    added = []
+    overlaps, added = overlap_test(base), []
     for bounds in zones(text, base):
         words = [text[s:e] for s, e in bounds]
         for first, last, label in model.best(words):
@@ -183,7 +199,7 @@ def all_spans(text: str, model: SpanField) -> tuple[list[Span], list[Span]]:
                 start += 1
             while end > start and text[end - 1] in EDGES:
                 end -= 1
-            if not any(s < end and start < e for s, _, e in base):
+            if start < end and not overlaps(start, end):
                 added.append((start, label - 1, end))
     return base, added
 
