@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import GROUPS, Group
 from ..functions import formulas as fx
-from ..sources.observations import DELIVERY_TABLES, TABLE_BANDS, read_observations
+from ..sources.observations import DELIVERY_TABLES, TABLE_BANDS, cell_range_filter, read_observations
 
 # Derived per-observation columns of each group, from current band values.
 def _climate_obs() -> dict[str, Column]:
@@ -133,13 +133,17 @@ def _group_observations(spark: SparkSession, data_dir: str, group: Group,
 
 def current_observations(spark: SparkSession, data_dir: str, group: Group,
                          start: dt.date | None, end: dt.date | None,
-                         bucket: Callable[[Column], Column] | None = None) -> DataFrame:
+                         bucket: Callable[[Column], Column] | None = None,
+                         cells: DataFrame | None = None) -> DataFrame:
     """Current rows of a group with its per-observation formulas applied.
 
     ``bucket`` maps the observation date to a time bucket (a day or a
-    period start).
+    period start).  ``cells`` limits the rows to the grid cells that it
+    lists in ``ix`` and ``iy``.
     """
     raw = _group_observations(spark, data_dir, group, start, end)
+    if cells is not None:
+        raw = raw.where(cell_range_filter(cells))
     day = F.to_date("ts")
     raw = raw.withColumn("bucket", bucket(day) if bucket else day)
     bands = [c for t in group.tables for c in TABLE_BANDS[t]]
@@ -150,6 +154,10 @@ def current_observations(spark: SparkSession, data_dir: str, group: Group,
     else:
         picks = [F.first(b).alias(b) for b in bands]
     cur = raw.groupBy("ix", "iy", "bucket", "src", "ts").agg(*picks)
+    if cells is not None:
+        # Spark moves this join below the aggregate, before any shuffle, when the cells are few
+        # enough to broadcast; otherwise copies collapse first.
+        cur = cur.join(cells.select("ix", "iy"), ["ix", "iy"], "left_semi")
     types = dict(cur.dtypes)
     cur = cur.select("ix", "iy", "bucket", "src", "ts",
                      *[(fx.nan_to_null(F.col(b)) if types[b] == "double" else F.col(b)).alias(b) for b in bands])
@@ -161,10 +169,13 @@ def current_observations(spark: SparkSession, data_dir: str, group: Group,
 def composite(spark: SparkSession, data_dir: str, group_name: str,
               start: dt.date | None, end: dt.date | None,
               bucket: Callable[[Column], Column] | None = None,
-              bucket_name: str = "bucket") -> DataFrame:
-    """``(ix, iy, <bucket_name>, metric columns…)``: one row per cell and bucket with data."""
+              bucket_name: str = "bucket", cells: DataFrame | None = None) -> DataFrame:
+    """``(ix, iy, <bucket_name>, metric columns…)``: one row per cell and bucket with data.
+
+    With ``cells``, only for the grid cells listed there.
+    """
     group = GROUPS[group_name]
-    obs = current_observations(spark, data_dir, group, start, end, bucket)
+    obs = current_observations(spark, data_dir, group, start, end, bucket, cells)
     aggs = COMPOSITE_AGGREGATES[group_name]()
     out = obs.groupBy("ix", "iy", "bucket").agg(*[c.alias(n) for n, c in aggs.items()])
     return out.withColumnRenamed("bucket", bucket_name)

@@ -239,12 +239,16 @@ def _centres_inside(cells: DataFrame, edges: DataFrame, ids: list[str], cell_deg
             .select(*ids, "x1", "y1", "x2", "y2", F.explode(F.sequence(r_lo, r_hi)).alias("iy")))
     cy = F.lit(GRID_ORIGIN_LAT) + (F.col("iy") + 0.5) * s
     xc = F.col("x1") + (cy - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
-    crossings = rows.select(*ids, "iy", xc.alias("xc"))
-    j = cells.join(crossings, [*ids, "iy"])
-    cx = F.lit(GRID_ORIGIN_LON) + (F.col("ix") + 0.5) * s
-    odd = (j.where(F.col("xc") > cx).groupBy(*ids, "ix", "iy").count()
-             .where(F.col("count") % 2 == 1))
-    return odd.select(*ids, "ix", "iy")
+    # The last column whose centre lies left of a crossing; a running sum from the right then
+    # counts the crossings beyond every cell without pairing cells and crossings.
+    column = (F.ceil((xc - GRID_ORIGIN_LON) / s - 0.5) - 1).cast("int")
+    crossings = rows.select(*ids, "iy", column.alias("ix")).groupBy(*ids, "iy", "ix").agg(F.count("*").alias("n"))
+    marked = (crossings.withColumn("asked", F.lit(False))
+              .unionByName(cells.select(*ids, "iy", "ix", F.lit(0).cast("long").alias("n"), F.lit(True).alias("asked"))))
+    from_right = Window.partitionBy(*ids, "iy").orderBy(F.desc("ix")).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    beyond = marked.withColumn("beyond", F.sum("n").over(from_right))
+    return beyond.where(F.col("asked") & (F.col("beyond") % 2 == 1)).select(*ids, "ix", "iy")
 
 
 def buffered_weights(regions: DataFrame, ids: list[str], cell_deg: float, buffer_km: float,

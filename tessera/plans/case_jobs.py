@@ -11,6 +11,7 @@ from ..functions.text import normalize_name
 from ..operators.cases import (aggregate_cases, assign_periods, join_cases_by_period,
                                join_cases_by_region, unmatched_case_names)
 from ..operators.zonal import spine
+from ..session import new_scratch_folder, write_tables
 from ..sources.boundaries import admin_regions
 from ..sources.cases import load_reports
 from ..sources.observations import read_table
@@ -18,10 +19,15 @@ from . import defaults as D
 from .panel_jobs import weekly_rainfall_daily_first
 
 
-def ingest_case_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned case reports: parsed dates and counts, normalised names, repeats once."""
-    clean, _ = load_reports(spark, data_dir)
-    return clean
+def ingest_case_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned case reports: parsed dates and counts, normalised names, repeats once.
+
+    Writes ``case_reports``, which is returned, and ``case_quarantine``: rows
+    with an unreadable date, with the reason.
+    """
+    clean, quarantine = load_reports(spark, data_dir)
+    return write_tables(spark, out_dir or new_scratch_folder(spark, "case-reports"),
+                        {"case_reports": clean, "case_quarantine": quarantine})["case_reports"]
 
 
 def case_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +58,18 @@ def _district_spine(spark, data_dir, country, start, end, frequency) -> DataFram
 
 def cases_by_region_period(spark: SparkSession, data_dir: str, country: str = D.COUNTRY,
                            start: dt.date = D.START, end: dt.date = D.END,
-                           frequency: str = "weekly") -> DataFrame:
-    """Weekly case totals on every district-week, matched by normalised name."""
+                           frequency: str = "weekly", out_dir: str | None = None) -> DataFrame:
+    """Weekly case totals on every district-week, matched by normalised name.
+
+    Writes ``unmatched_names``: case names that match no district, with
+    their case totals.
+    """
     clean, _ = load_reports(spark, data_dir)
     agg = aggregate_cases(clean, start, end, frequency, by_region=True, how="sum")
-    sp = _district_spine(spark, data_dir, country, start, end, frequency)
+    regions = admin_regions(spark, data_dir, country, 2)
+    write_tables(spark, out_dir or new_scratch_folder(spark, "case-names"),
+                 {"unmatched_names": unmatched_case_names(agg, regions)})
+    sp = spine(regions, start, end, frequency)
     return join_cases_by_region(sp, agg).select("region_id", "region_name", "period_start", "dengue_cases")
 
 

@@ -8,8 +8,6 @@ expensive plan runs exactly once and later steps start from stored data.
 from __future__ import annotations
 
 import datetime as dt
-import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +15,10 @@ from pyspark.sql import functions as F
 from ..catalog import DATASETS, KEY_COLUMNS, METRICS_BY_COLUMN
 from ..functions import formulas as fx
 from ..functions.periods import calendar
-from ..operators.cases import aggregate_cases, join_cases_by_region
-from ..session import scratch_path
+from ..operators.cases import aggregate_cases, join_cases_by_period, join_cases_by_region
+from ..session import new_scratch_folder, write_tables
 from ..sources.boundaries import Scope, check_scope_exists, resolve_scope
-from ..sources.cases import load_reports
+from ..sources.cases import CaseFile, load_reports, read_case_csv
 from ..sources.observations import TABLE_BANDS
 from . import defaults as D
 from .panel import PanelRequest, all_groups_metric_rows
@@ -60,43 +58,47 @@ def metadata_rows(spark: SparkSession, country: str, scope: Scope, frequency: st
 def export_bundle(spark: SparkSession, data_dir: str, out_dir: str, scope: Scope, start: dt.date,
                   end: dt.date, frequency: str = "monthly", strategy: str = "daily_first",
                   buffer_km: float = D.WAVE_BUFFER_KM, beta: float | None = D.BEACH_SLOPE,
-                  with_cases: bool = True, case_aggregate: str = "sum") -> dict[str, DataFrame]:
+                  with_cases: bool = True, case_aggregate: str = "sum",
+                  case_file: CaseFile | None = None) -> dict[str, DataFrame]:
     """Write data_wide, data_long, merged_dengue, periods, metadata and datasets under ``out_dir``.
 
     ``case_aggregate`` (sum, mean, max or min) reduces the case counts of
-    each district and period before they are merged.
+    each district and period before they are merged.  Cases come from
+    ``case_file`` or else from the table ``dengue_reports``.
     """
     check_scope_exists(spark, data_dir, scope)
     regions = resolve_scope(spark, data_dir, scope)
     req = PanelRequest(start, end, frequency, strategy, buffer_km, admin_level=scope.admin_level)
-    rows = all_groups_metric_rows(spark, data_dir, regions, req).drop("_g")
+    if beta is not None and not 0 < beta <= 1:
+        raise ValueError("beach slope must be in (0, 1]")
+    out = write_tables(spark, out_dir, {"metric_rows": all_groups_metric_rows(spark, data_dir, regions, req).drop("_g")})
+    rows = out["metric_rows"]
     if beta is not None:
-        if not 0 < beta <= 1:
-            raise ValueError("beach slope must be in (0, 1]")
-        rows = rows.unionByName(runup_rows(rows, beta))
-    rows_path = os.path.join(out_dir, "metric_rows")
-    rows.write.mode("overwrite").parquet(rows_path)
-    rows = spark.read.parquet(rows_path)
+        out |= write_tables(spark, out_dir, {"runup_rows": runup_rows(rows, beta)})
+        rows = rows.unionByName(out["runup_rows"])
 
     extra = RUNUP_METRICS if beta is not None else []
     wide = long_rows_to_wide(rows, extra)
-    out: dict[str, DataFrame] = {}
 
     def write(name: str, df: DataFrame, small: bool = False) -> None:
-        p = os.path.join(out_dir, name)
-        (df.coalesce(1) if small else df).write.mode("overwrite").parquet(p)
-        out[name] = spark.read.parquet(p)
+        out.update(write_tables(spark, out_dir, {name: df.coalesce(1) if small else df}))
 
     write("data_wide", wide.orderBy("region_name", "period_start", "region_id"))
     write("data_long", wide_to_long(out["data_wide"]))
     if with_cases:
-        clean, _ = load_reports(spark, data_dir)
-        agg = aggregate_cases(clean, start, end, frequency, by_region=True, how=case_aggregate)
-        merged = join_cases_by_region(out["data_wide"], agg).orderBy("region_name", "period_start", "region_id")
-        write("merged_dengue", merged)
+        if case_file:
+            clean, _ = read_case_csv(spark, case_file.path, case_file.date_column, case_file.cases_column,
+                                     case_file.region_column)
+        else:
+            clean, _ = load_reports(spark, data_dir)
+        by_region = case_file is None or case_file.region_column is not None
+        agg = aggregate_cases(clean, start, end, frequency, by_region, case_aggregate)
+        join = join_cases_by_region if by_region else join_cases_by_period
+        write("merged_dengue", join(out["data_wide"], agg).select(*out["data_wide"].columns, "dengue_cases")
+              .orderBy("region_name", "period_start", "region_id"))
     write("periods", calendar(spark, start, end, frequency).drop("frequency"), small=True)
     meta = metadata_rows(spark, scope.country, scope, frequency, start, end, buffer_km, beta,
-                         "dengue_reports" if with_cases else "")
+                         (case_file.path if case_file else "dengue_reports") if with_cases else "")
     if with_cases and case_aggregate != "sum":
         meta = meta.unionByName(spark.createDataFrame([("dengue_aggregate", case_aggregate)], meta.schema))
     write("metadata", meta, small=True)
@@ -112,7 +114,7 @@ def export_bundle(spark: SparkSession, data_dir: str, out_dir: str, scope: Scope
 
 def export_panel_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly district export of all metrics with run-up and case merge; returns the metric rows."""
-    out_dir = out_dir or scratch_path(spark, "exports", uuid.uuid4().hex[:12])
+    out_dir = out_dir or new_scratch_folder(spark, "exports")
     scope = Scope(D.COUNTRY, admin_level=2, all_regions=True)
     return export_bundle(spark, data_dir, out_dir, scope, D.START, D.END, "monthly", "auto",
                          D.WAVE_BUFFER_KM, D.BEACH_SLOPE)["metric_rows"]
@@ -126,7 +128,7 @@ def export_panel_bundle_weekly_cases_mean(spark: SparkSession, data_dir: str,
     the start date, and each district-week's case figure the mean of its
     reports' counts instead of their sum.
     """
-    out_dir = out_dir or scratch_path(spark, "exports", uuid.uuid4().hex[:12])
+    out_dir = out_dir or new_scratch_folder(spark, "exports")
     scope = Scope(D.COUNTRY, admin_level=2, all_regions=True)
     tables = export_bundle(spark, data_dir, out_dir, scope, D.START, D.END, "weekly", "daily_first",
                            D.WAVE_BUFFER_KM, D.BEACH_SLOPE, case_aggregate="mean")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,13 @@ from ..catalog import (DIRECT_PERIOD_REGION_THRESHOLD, GROUPS, KEY_COLUMNS, STRA
 from ..functions.periods import check_range, period_start_of
 from ..operators.composites import composite
 from ..operators.geometry import WEIGHTS_FORMAT, buffered_weights, cell_weights
+from ..operators.union import union_cell_weights
 from ..operators.zonal import attach, direct_summary, rollup_daily, spine, zonal_mean
 from ..session import fingerprint, stored_by_content
 
+# Column that numbers the parts of a merged region.
+PART = "part"
+
 # Order of panel rows.
 PANEL_ORDER = ["region_name", "period_start", "region_id"]
 
@@ -72,9 +77,20 @@ def first_period_start(day: dt.date, start: dt.date, frequency: str) -> dt.date:
 
 
 def group_weights(regions: DataFrame, group_name: str, wave_buffer_km: float = 50.0) -> DataFrame:
-    """Cell weights of every region on the group's grid (buffered for waves)."""
+    """Cell weights of every region on the group's grid (buffered for waves).
+
+    The parts of regions with a column ``part`` may overlap; what they
+    share counts once.
+    """
     group = GROUPS[group_name]
-    if group_name == "wave" and wave_buffer_km > 0:
+    if PART in regions.columns:
+        merged = union_cell_weights(regions, ["region_id"], PART, group.cell_deg)
+        if not _buffered(group_name, wave_buffer_km):
+            return merged
+        grown = buffered_weights(regions, ["region_id", PART], group.cell_deg, wave_buffer_km)
+        return (merged.unionByName(grown.where("weight = 1").drop(PART))
+                .groupBy("region_id", "ix", "iy").agg(F.max("weight").alias("weight")))
+    if _buffered(group_name, wave_buffer_km):
         return buffered_weights(regions, ["region_id"], group.cell_deg, wave_buffer_km)
     return cell_weights(regions, ["region_id"], group.cell_deg)
 
@@ -98,7 +114,8 @@ def stored_weights(spark: SparkSession, regions: DataFrame, group_name: str,
     """
     return stored_by_content(
         spark, lambda: group_weights(regions, group_name, wave_buffer_km), "weights",
-        [WEIGHTS_FORMAT, _grid_key(group_name, wave_buffer_km), fingerprint(regions, ["region_id", "geometry"])])
+        [WEIGHTS_FORMAT, _grid_key(group_name, wave_buffer_km), *(["merged"] if PART in regions.columns else []),
+         fingerprint(regions, ["region_id", "geometry"])])
 
 
 def stored_weights_for_groups(spark: SparkSession, regions: DataFrame, groups: list[str],
@@ -146,12 +163,13 @@ def group_period_values(spark: SparkSession, data_dir: str, group_name: str, wei
     if scan_start > req.end:
         scan_start = req.end
     if strategy == "daily_first":
-        cells = composite(spark, data_dir, group_name, scan_start, req.end, bucket_name="source_date")
+        cells = composite(spark, data_dir, group_name, scan_start, req.end, bucket_name="source_date",
+                          cells=weights)
         daily = zonal_mean(cells, weights, metrics, "source_date")
         return rollup_daily(daily, group_name, metrics, req.start, req.end, req.frequency)
     cells = composite(spark, data_dir, group_name, scan_start, req.end,
                       bucket=lambda d: period_start_of(d, req.start, req.frequency),
-                      bucket_name="period_start")
+                      bucket_name="period_start", cells=weights)
     per = zonal_mean(cells, weights, metrics, "period_start")
     return direct_summary(per, group_name, metrics, req.frequency)
 
@@ -198,21 +216,23 @@ def metric_rows(wide: DataFrame, groups: list[str]) -> DataFrame:
     return wide.selectExpr(*[f"`{k}`" for k in KEY_COLUMNS], f"inline(array({', '.join(structs)}))")
 
 
-def all_groups_metric_rows(spark: SparkSession, data_dir: str, regions: DataFrame,
-                           req: PanelRequest, groups: list[str] | None = None,
-                           region_count: int | None = None) -> DataFrame:
-    """Metric rows of every group on one spine, in group and metric order."""
+def group_panels(spark: SparkSession, data_dir: str, regions: DataFrame, req: PanelRequest,
+                 groups: list[str] | None = None, region_count: int | None = None) -> dict[str, DataFrame]:
+    """The wide panel of every group, all on one spine."""
     groups = groups or list(GROUPS)
     if region_count is None and req.strategy == "auto":
         region_count = regions.select("region_id").distinct().count()
     strategy = resolve_strategy(req, region_count)
     sp = spine(regions, req.start, req.end, req.frequency)
     weights = stored_weights_for_groups(spark, regions, groups, req.wave_buffer_km)
-    parts = []
-    for i, g in enumerate(groups):
-        wide = group_panel(spark, data_dir, regions, g, req, strategy, weights=weights[g], spine_df=sp)
-        parts.append(metric_rows(wide, [g]).withColumn("_g", F.lit(i)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return {g: group_panel(spark, data_dir, regions, g, req, strategy, weights=weights[g], spine_df=sp)
+            for g in groups}
+
+
+def all_groups_metric_rows(spark: SparkSession, data_dir: str, regions: DataFrame,
+                           req: PanelRequest, groups: list[str] | None = None,
+                           region_count: int | None = None) -> DataFrame:
+    """Metric rows of every group on one spine, in group and metric order."""
+    panels = group_panels(spark, data_dir, regions, req, groups, region_count)
+    return reduce(DataFrame.unionByName, [metric_rows(wide, [g]).withColumn("_g", F.lit(i))
+                                          for i, (g, wide) in enumerate(panels.items())])

@@ -7,6 +7,7 @@ returns a DataFrame; nothing is collected.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from ..operators.composites import composite
 from ..operators.zonal import spine, zonal_mean
 from ..sources.boundaries import Scope, admin_regions, dissolve_by_name, resolve_scope
 from . import defaults as D
-from .panel import (PanelRequest, all_groups_metric_rows, group_panel, order_panel,
+from .panel import (PanelRequest, all_groups_metric_rows, group_panel, group_panels, order_panel,
                     outer_join_groups, resolve_strategy, stored_weights)
 
 
@@ -30,7 +31,7 @@ def zonal_daily_rainfall(spark: SparkSession, data_dir: str, country: str = D.CO
     """Daily rainfall per district: area-weighted mean of current cell values."""
     regions = districts(spark, data_dir, country)
     w = stored_weights(spark, regions, "rainfall")
-    cells = composite(spark, data_dir, "rainfall", start, end, bucket_name="source_date")
+    cells = composite(spark, data_dir, "rainfall", start, end, bucket_name="source_date", cells=w)
     return zonal_mean(cells, w, ["rainfall_chirps_mm"], "source_date")
 
 
@@ -103,10 +104,13 @@ def province_panel_all_groups_weekly(spark: SparkSession, data_dir: str, country
     return rows.orderBy("region_name", "period_start", "region_id", "_g").drop("_g")
 
 
-def panel_long_form(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+def panel_long_form(spark: SparkSession, data_dir: str, country: str = D.COUNTRY,
+                    start: dt.date = D.START, end: dt.date = D.END,
+                    frequency: str = "monthly", strategy: str = "auto") -> DataFrame:
     """The wide panel unpivoted: one row per region, period and wide column."""
-    rows = panel_all_groups(spark, data_dir, **kw)
-    return wide_to_long(long_rows_to_wide(rows))
+    req = PanelRequest(start, end, frequency, strategy, D.WAVE_BUFFER_KM, admin_level=2)
+    panels = group_panels(spark, data_dir, districts(spark, data_dir, country), req)
+    return reduce(DataFrame.unionByName, map(wide_to_long, panels.values()))
 
 
 def long_rows_to_wide(rows: DataFrame, extra_metrics: list[str] | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,14 +50,14 @@ class CurrentTable:
     def last_batch(self) -> int | None:
         return self._pointer().get("batch_id")
 
-    def _part_path(self, version: int, part: str) -> str:
-        return os.path.join(self.root, f"version={version:06d}", f"part={part}")
+    def _part_path(self, folder: str, part: str) -> str:
+        return os.path.join(self.root, folder, f"part={part}")
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def _read_parts(self, parts: dict, wanted: list[str] | None = None) -> DataFrame | None:
-        paths = [self._part_path(v, p) for p, v in sorted(parts.items()) if wanted is None or p in wanted]
+        paths = [self._part_path(folder, p) for p, folder in sorted(parts.items()) if wanted is None or p in wanted]
         if not paths:
             return None
         return self.spark.read.parquet(*paths)
@@ -83,9 +84,11 @@ class CurrentTable:
         ptr = self._pointer()
         if batch_id is not None and ptr.get("batch_id") is not None and batch_id <= ptr["batch_id"]:
             return int(ptr["version"])
-        batch = latest_per_key(batch, self.keys, self.order_col).withColumn("_part", self._part_col())
-        # The months a batch touches are bounded by the calendar, not by the data.
+        batch = batch.withColumn("_part", self._part_col())
+        # The months a batch touches are bounded by the calendar, not by the data.  They are taken
+        # from the raw rows, which reads one column and leaves the latest rows to the write below.
         touched = [r[0] for r in batch.select("_part").distinct().collect()]
+        batch = latest_per_key(batch, self.keys, self.order_col)
         old = self._read_parts(ptr["parts"], touched)
         if old is not None:
             cols = [c for c in batch.columns if c != "_part"]
@@ -94,15 +97,16 @@ class CurrentTable:
         else:
             merged = batch
         nv = int(ptr["version"]) + 1
-        out = os.path.join(self.root, f"version={nv:06d}")
+        # A folder of its own for every attempt: what a stopped merge left behind is never touched.
+        folder = f"version={nv:06d}-{uuid.uuid4().hex[:8]}"
         # Each task writes its own rows of each month, so a month holding most
         # of the batch is still written by many tasks.
-        merged.withColumnRenamed("_part", "part").sortWithinPartitions("part").write.mode("overwrite") \
-            .partitionBy("part").parquet(out)
+        merged.withColumnRenamed("_part", "part").sortWithinPartitions("part").write \
+            .partitionBy("part").parquet(os.path.join(self.root, folder))
         parts = dict(ptr["parts"])
         for p in touched:
-            if files.is_dir(self.spark, self._part_path(nv, p)):
-                parts[p] = nv
+            if files.is_dir(self.spark, self._part_path(folder, p)):
+                parts[p] = folder
         files.make_dirs(self.spark, self.root)
         files.write_text(self.spark, self._pointer_path(), json.dumps(
             {"version": nv, "batch_id": batch_id if batch_id is not None else ptr.get("batch_id"),

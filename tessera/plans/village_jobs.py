@@ -11,6 +11,7 @@ from ..functions.text import strip_unicode
 from ..operators.geometry import cell_weights
 from ..operators.union import union_cell_weights
 from ..operators.zonal import spine
+from ..session import new_scratch_folder, write_tables
 from ..sources.villages import (PARENT_PROP, parse_features, problems, read_features,
                                 repeated_ids, standardize_features)
 from . import defaults as D
@@ -35,15 +36,32 @@ def standardize_village_regions(spark: SparkSession, data_dir: str, country: str
         "feature_no", "country", "region_name", "region_id", "gaul_code", "admin_level", "parent_name")
 
 
-def ingest_village_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid village features with name, id, parent and 2-D polygons."""
-    return village_regions(spark, data_dir).select(
+def ingest_village_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid village features with name, id, parent and 2-D polygons.
+
+    Writes ``village_regions``, which is returned, ``village_quarantine``
+    (features that fail a check, with the reason) and ``repeated_region_ids``
+    (region ids of several features, with their number).
+    """
+    out_dir = out_dir or new_scratch_folder(spark, "village-features")
+    parsed = _parsed(spark, data_dir)
+    regions = standardize_features(parsed, D.COUNTRY).select(
         "feature_no", "region_name", "region_id", "parent_name", "geometry")
+    regions = write_tables(spark, out_dir, {"village_regions": regions})["village_regions"]
+    repeated = regions.groupBy("region_id").agg(F.count("*").alias("feature_count")).where("feature_count > 1")
+    write_tables(spark, out_dir, {"village_quarantine": problems(parsed), "repeated_region_ids": repeated})
+    return regions
 
 
-def village_boundary_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every village feature that cannot serve as a region, with the first failing check."""
-    return problems(_parsed(spark, data_dir))
+def village_boundary_problems(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every village feature that cannot serve as a region, with the first failing check.
+
+    Writes ``repeated_ids``: village ids held by several valid features,
+    with their number.
+    """
+    parsed = _parsed(spark, data_dir)
+    write_tables(spark, out_dir or new_scratch_folder(spark, "village-problems"), {"repeated_ids": repeated_ids(parsed)})
+    return problems(parsed)
 
 
 def village_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,8 +75,26 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), *parts)
 
 
+def new_scratch_folder(spark: SparkSession, name: str) -> str:
+    """A path under the shared checkpoint folder that no other run uses."""
+    return scratch_path(spark, name, uuid.uuid4().hex[:12])
+
+
+def write_tables(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each table as Parquet to a folder of its name under ``out_dir`` and read it back.
+
+    A table that is already there is an error, never replaced.
+    """
+    written = {}
+    for name, df in tables.items():
+        path = os.path.join(out_dir, name)
+        df.write.parquet(path)
+        written[name] = spark.read.schema(df.schema).parquet(path)
+    return written
+
+
 def _write(df: DataFrame, path: str, partition_by: str | None) -> None:
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         # One folder per value, so each reader prunes to its own.
         writer = writer.partitionBy(partition_by)

@@ -7,6 +7,8 @@ expressions plus one de-duplication on ``report_id``.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,12 @@ def clean_reports(raw: DataFrame, date_col: str = "date", cases_col: str = "deng
     # Rows sharing a report_id are copies, so distinct rows over the columns
     # used here are one per report; grouping on all of them keeps every
     # aggregation buffer empty (a hash aggregate with map-side reduction).
-    df = raw.select("report_id", "facility_id", *needed).distinct()
+    return parse_reports(raw.select("report_id", "facility_id", *needed).distinct(), date_col, cases_col, region_col)
+
+
+def parse_reports(df: DataFrame, date_col: str = "date", cases_col: str = "dengue_cases",
+                  region_col: str | None = "district") -> tuple[DataFrame, DataFrame]:
+    """Cleaned and quarantined rows of reports that hold no copies."""
     parsed = parse_iso_date(F.col(date_col))
     region = F.col(region_col) if region_col else F.lit(None).cast("string")
     df = df.select(
@@ -69,6 +76,15 @@ def load_reports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return clean_reports(read_table(spark, data_dir, "dengue_reports"))
 
 
+@dataclass(frozen=True)
+class CaseFile:
+    """A user's case file and the names of its columns; without a region column it counts for all regions."""
+    path: str
+    date_column: str = "date"
+    cases_column: str = "dengue_cases"
+    region_column: str | None = None
+
+
 def read_case_csv(spark: SparkSession, path: str, date_col: str = "date",
                   cases_col: str = "dengue_cases", region_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """A user's case file (CSV with a header), read as text and cleaned.

@@ -58,6 +58,14 @@ def time_range_filter(start: dt.date | None, end_exclusive: dt.date | None) -> C
     return cond
 
 
+def cell_range_filter(cells: DataFrame) -> Column:
+    """Literal bounds of a table of grid cells, so that a scan skips all row groups outside of them."""
+    low_x, high_x, low_y, high_y = cells.agg(F.min("ix"), F.max("ix"), F.min("iy"), F.max("iy")).first()
+    if low_x is None:
+        return F.lit(False)
+    return F.col("ix").between(low_x, high_x) & F.col("iy").between(low_y, high_y)
+
+
 def read_observations(spark: SparkSession, data_dir: str, table: str,
                       start: dt.date | None = None, end: dt.date | None = None,
                       bands: list[str] | None = None) -> DataFrame:

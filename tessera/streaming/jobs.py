@@ -35,10 +35,11 @@ from ..plans.panel import stored_weights
 from ..plans.store import CurrentTable
 from ..session import scratch_path
 from ..sources.boundaries import admin_regions
-from ..sources.cases import clean_reports
+from ..sources.cases import parse_reports
 from ..sources.observations import OBSERVATION_KEYS, table_path
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -97,7 +98,7 @@ def weekly_case_totals_stream(reports: DataFrame, start: dt.date = D.START,
                               end: dt.date = D.END) -> DataFrame:
     """Streaming weekly totals per normalised district name (update mode)."""
     deduped = reports.dropDuplicates(["report_id"])
-    clean, _ = clean_reports(deduped)
+    clean, _ = parse_reports(deduped)
     c = (clean.where(F.col("region_name_key").isNotNull())
               .where((F.col("source_date") >= F.lit(start)) & (F.col("source_date") <= F.lit(end)))
               .withColumn("period_start", period_start_of(F.col("source_date"), start, "weekly")))
@@ -112,17 +113,23 @@ def stream_weekly_case_counts(spark: SparkSession, data_dir: str, target: str |
     target, checkpoint = _dirs(spark, "cases", target, checkpoint)
     # The dedupe state holds every report id ever seen; keep it in RocksDB
     # (off the JVM heap, checkpointed incrementally) unless a store is chosen.
-    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    provider = spark.conf.get(STATE_STORE, None)
     default = not provider or provider.endswith("HDFSBackedStateStoreProvider")
     if default and not files.exists(spark, os.path.join(checkpoint, "state")):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        spark.conf.set(STATE_STORE, ROCKSDB_PROVIDER)
     store = CurrentTable(spark, target, ["region_name_key", "period_start"], "_batch", day_from="period_start")
     totals = weekly_case_totals_stream(table_stream(spark, data_dir, "dengue_reports"), start, end)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
 
-    _run(totals, handle, checkpoint, output_mode="update")
+    try:
+        _run(totals, handle, checkpoint, output_mode="update")
+    finally:
+        if provider:
+            spark.conf.set(STATE_STORE, provider)
+        else:
+            spark.conf.unset(STATE_STORE)
     if not store.exists():
         return spark.createDataFrame([], "region_name_key string, period_start date, period_end date, dengue_cases double")
     out = store.read()

@@ -81,7 +81,7 @@ def test_weekly_export_merges_mean_of_report_counts(spark, sf001):
     assert matched > 0
 
 
-def test_village_workbook_covers_the_busiest_subdistrict(spark, tmp_path):
+def test_village_workbook_of_one_subdistrict(spark, tmp_path):
     # The larger tables: at the smaller scale no observation cell reaches
     # the small villages of any subdistrict.
     sf01 = os.path.join(data_root(), "sf0.1")
@@ -90,7 +90,7 @@ def test_village_workbook_covers_the_busiest_subdistrict(spark, tmp_path):
     counts = parents[parents != ""].value_counts()
     busiest = sorted(counts[counts == counts.max()].index)[0]
     chosen = villages[villages["parent_name"] == busiest]
-    out = workbook.workbook_custom_villages(spark, sf01, cache_root=str(tmp_path)).toPandas()
+    out = workbook.workbook_custom_villages(spark, sf01, cache_root=str(tmp_path), subdistrict=busiest).toPandas()
     assert len(out) == len(chosen) * 105
     assert set(out["region_id"]) == set(chosen["region_id"])
     assert (out["admin_level"] == 3).all()
@@ -122,3 +122,9 @@ def test_village_workbook_covers_the_busiest_subdistrict(spark, tmp_path):
                 assert got == pytest.approx(e, rel=1e-9)
                 checked += 1
     assert checked > 0
+
+
+def test_village_workbook_covers_all_villages(spark, sf001, tmp_path):
+    villages = village_jobs.standardize_village_regions(spark, sf001, COUNTRY).toPandas()
+    out = workbook.workbook_custom_villages(spark, sf001, cache_root=str(tmp_path)).toPandas()
+    assert set(out["region_id"]) == set(villages["region_id"])

@@ -271,7 +271,8 @@ def test_features_are_named_by_the_property_the_user_chose(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="tessera-geo-"), "features.parquet")
     spark.sql(f"SELECT 1L AS feature_no, 'a' AS source_file, map('village', 'Desa A') AS properties, "
               f"named_struct('type', 'Polygon', 'coordinates', '{ring}') AS geometry").write.parquet(path)
-    area = AreaConfig("Negeri Uji", boundary_mode="custom_geojson", custom_geojson_path=path, custom_region_name_field="village")
+    area = AreaConfig("Negeri Uji", boundary_mode="custom_geojson", custom_geojson_path=path, custom_region_name_field="village",
+                      all_regions=True)
     assert [r["region_name"] for r in area_regions(spark, "", area).collect()] == ["Desa A"]
     with pytest.raises(ValueError):
         area_regions(spark, "", dataclasses.replace(area, custom_region_name_field="name"))
