@@ -61,14 +61,15 @@ def cases_by_region_period(spark: SparkSession, data_dir: str, country: str = D.
                            frequency: str = "weekly", out_dir: str | None = None) -> DataFrame:
     """Weekly case totals on every district-week, matched by normalised name.
 
-    Writes ``unmatched_names``: case names that match no district, with
-    their case totals.
+    Writes ``case_totals`` by name and period, and ``unmatched_names``: case
+    names that match no district, with their case totals.
     """
     clean, _ = load_reports(spark, data_dir)
     agg = aggregate_cases(clean, start, end, frequency, by_region=True, how="sum")
     regions = admin_regions(spark, data_dir, country, 2)
-    write_tables(spark, out_dir or new_scratch_folder(spark, "case-names"),
-                 {"unmatched_names": unmatched_case_names(agg, regions)})
+    out_dir = out_dir or new_scratch_folder(spark, "case-names")
+    agg = write_tables(spark, out_dir, {"case_totals": agg})["case_totals"]
+    write_tables(spark, out_dir, {"unmatched_names": unmatched_case_names(agg, regions)})
     sp = spine(regions, start, end, frequency)
     return join_cases_by_region(sp, agg).select("region_id", "region_name", "period_start", "dengue_cases")
 
