@@ -10,10 +10,14 @@ Bands of four registers bring documents together.  Documents with equal
 shingle sets are first merged into one representative.  In each band group
 every member is paired with the group's hub, the document that shares most
 bands with others, never with every other member, so pairs grow with the
-members and not with their square.  Members that a first pass leaves apart
-from their hub are paired with further hubs.  The registers' Jaccard
-estimate, corrected for chance collisions, drops hopeless pairs, and the
-full shingle sets confirm the rest.
+members and not with their square.  The registers' Jaccard estimate,
+corrected for chance collisions, drops hopeless pairs, and the full shingle
+sets confirm the others.
+
+Documents that still share a band with another component are then joined
+on the rarest shingles of their sets.  Two sets over the threshold always
+have one of these in common, while texts that only share a template do not
+meet there, so the join misses no pair and large families stay cheap.
 """
 
 from __future__ import annotations
@@ -38,7 +42,8 @@ MANTISSA_BITS = 10
 ROWS_PER_BAND = 4
 BANDS = BUCKETS // ROWS_PER_BAND
 SLACK = 0.15       # four standard errors of the estimate from 128 registers
-PASSES = 2
+RARE = 10          # shingles in at most so many documents need no order among them
+COMMON = 2_000_000  # bounds the table of common shingles that is sent to the executors
 
 _SKETCH = "n_shingles long, set_id binary, registers binary, bands array<long>"
 
@@ -136,6 +141,107 @@ def alike(left: Column, right: Column, shingle: int, percent: int) -> Column:
     return verified(left, right)
 
 
+def prefix_lengths(n: int, percent: int) -> tuple[int, int]:
+    """How many of its first shingles, in an order common to all sets, a set of ``n`` must show.
+
+    Two sets of the similarity share a shingle between the first number of
+    the smaller set and the second number of the larger one.
+    """
+    return n + 1 + -2 * percent * n // (100 + percent), n + 1 + -percent * n // 100
+
+
+def common_shingles(texts: DataFrame, shingle: int, folder: str) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the shingles that most documents share, and in how many each occurs."""
+
+    @F.arrow_udf("array<long>")
+    def hashes(column: pa.Array) -> pa.Array:
+        return pa.array([s.view(np.int64) for run in text_chunks(column) for s in shingle_sets(run, shingle)],
+                        pa.list_(pa.int64()))
+
+    counts = texts.select(F.explode(hashes("text")).alias("token")).groupBy("token").agg(F.count("*").alias("n"))
+    counts.where(F.col("n") > RARE).write.parquet(f"{folder}/common")
+    counts, least = texts.sparkSession.read.parquet(f"{folder}/common"), RARE
+    while counts.where(F.col("n") > least).count() > COMMON:
+        least *= 2
+    rows = counts.where(F.col("n") > least).toArrow()
+    tokens = rows["token"].to_numpy().view(np.uint64)
+    order = np.argsort(tokens)
+    return tokens[order], rows["n"].to_numpy()[order]
+
+
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For every bucket of a set's shingles whether it holds an odd number; about eight buckets a shingle."""
+    size = 1 << max(6, (8 * len(shingles)).bit_length() - 1)
+    counts = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((counts & 1).astype(np.uint8))
+
+
+def can_reach(left: Column, right: Column, n: Column, m: Column, percent: int) -> Column:
+    """Whether two sets may have the similarity: each bucket of unlike parity holds a shingle of only one of them."""
+
+    @F.arrow_udf("boolean")
+    def possible(a: pa.Array, b: pa.Array, n: pa.Array, m: pa.Array) -> pa.Array:
+        out = []
+        for x, y, size in zip(a, b, (n.to_numpy() + m.to_numpy()).tolist()):
+            x, y = np.frombuffer(x.as_py(), np.uint8), np.frombuffer(y.as_py(), np.uint8)
+            width = min(len(x), len(y))
+            x, y = (np.bitwise_xor.reduce(v.reshape(-1, width), axis=0) for v in (x, y))
+            out.append((100 + percent) * int(np.bitwise_count(x ^ y).sum()) <= (100 - percent) * size)
+        return pa.array(out, pa.bool_())
+
+    return possible(left, right, n, m)
+
+
+def rarest_shingles(text: Column | str, shingle: int, percent: int, common) -> Column:
+    """Parity bits and first shingles of each text, rarest first, with their places and whether a smaller set shows them."""
+    kind = pa.list_(pa.struct([("token", pa.int64()), ("place", pa.int32()), ("short", pa.bool_())]))
+
+    @F.arrow_udf("bits binary, first array<struct<token:long,place:int,short:boolean>>")
+    def rarest(texts: pa.Array) -> pa.Array:
+        tokens, counts = common.value
+        out, bits = [], []
+        for run in text_chunks(texts):
+            for own in shingle_sets(run, shingle):
+                short, long = prefix_lengths(len(own), percent)
+                seen = np.zeros(len(own), np.int64)
+                if len(tokens):
+                    at = np.minimum(np.searchsorted(tokens, own), len(tokens) - 1)
+                    seen = np.where(tokens[at] == own, counts[at], 0)
+                first = own[np.lexsort((own, seen))[:long]].view(np.int64).tolist()
+                out.append([{"token": t, "place": i, "short": i < short} for i, t in enumerate(first)])
+                bits.append(parity_bits(own).tobytes())
+        return pa.StructArray.from_arrays([pa.array(bits, pa.binary()), pa.array(out, kind)], names=["bits", "first"])
+
+    return rarest(text)
+
+
+def remaining_pairs(texts: DataFrame, shingle: int, percent: int, folder: str) -> DataFrame:
+    """All pairs of different components that can reach the similarity.
+
+    ``texts`` has ``node``, ``text``, ``n_shingles`` and ``component``.
+    Shingles that two sets share up to the last common place are counted,
+    and those behind it bound what else they can share; parity bits of the
+    whole sets rule out most of what is left.
+    """
+    common = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, shingle, folder))
+    texts.select("node", "component", F.col("n_shingles").alias("n"),
+                 rarest_shingles("text", shingle, percent, common).alias("s")).select(
+        "node", "component", "n", "s.*").write.parquet(f"{folder}/rarest")
+    sets = texts.sparkSession.read.parquet(f"{folder}/rarest")
+    shown = sets.select("node", "component", "n", F.inline("first"))
+    a, b = shown.where("short").alias("a"), shown.alias("b")
+    met = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.component") != F.col("b.component"))
+                 & (F.struct("a.n", "a.node") < F.struct("b.n", "b.node"))
+                 & (100 * F.col("a.n") >= percent * F.col("b.n")))
+    shared = met.groupBy(F.col("a.node").alias("node"), F.col("b.node").alias("hub"), F.col("a.n").alias("n"),
+                         F.col("b.n").alias("m")).agg(
+        F.count("*").alias("shared"), F.max("a.place").alias("i"), F.max("b.place").alias("j"))
+    most = F.col("shared") + F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) - 1
+    return (shared.where((100 + percent) * most >= percent * (F.col("n") + F.col("m")))
+            .join(sets.select("node", "bits"), "node").join(sets.select(F.col("node").alias("hub"), F.col("bits").alias("bits2")), "hub")
+            .where(can_reach(F.col("bits"), F.col("bits2"), F.col("n"), F.col("m"), percent)).select("node", "hub"))
+
+
 def hub_pairs(members: DataFrame) -> DataFrame:
     """Pair each member of a band group with the group's hub.
 
@@ -181,24 +287,26 @@ def group_near_duplicates(documents: DataFrame, shingle: int = 5, percent: int =
         F.col("doc_id").alias("node"), "registers", "n_shingles").dropDuplicates(["node"])
     texts = documents.select(F.col("doc_id").alias("node"), "text").join(scores, "node", "left_semi").dropDuplicates(["node"])
     links = stored(copies.distinct(), "copies")
-    current, tested = members.withColumn("component", F.col("node")), None
-    for number in range(PASSES):
-        pairs = hub_pairs(current)
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["node", "hub"], "left_anti"), f"pairs{number}")
-        near = (pairs.join(registers_of, "node")
-                .join(registers_of.select(F.col("node").alias("hub"), F.col("registers").alias("r2"),
-                                          F.col("n_shingles").alias("n2")), "hub")
-                .where(estimate("registers", "r2", "n_shingles", "n2") >= percent / 100 - SLACK).select("node", "hub"))
-        near = near.join(texts, "node").join(texts.select(F.col("node").alias("hub"), F.col("text").alias("text2")), "hub")
-        links = links.union(stored(near.where(alike(F.col("text"), F.col("text2"), shingle, percent)).select(
-            F.col("node").alias("a"), F.col("hub").alias("b")), f"links{number}"))
-        if number + 1 < PASSES:
-            # Other well-connected members become the hubs of those that are still apart.
-            tested = pairs if tested is None else tested.union(pairs)
-            luck = 0.5 + F.pmod(F.xxhash64(F.lit(number), "band", "node"), F.lit(1000)) / 1000
-            current = (members.withColumn("score", F.col("score") * luck)
-                       .join(connected_components(links), "node", "left")
-                       .withColumn("component", F.coalesce("component", "node")))
+
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        both = pairs.join(texts, "node").join(texts.select(F.col("node").alias("hub"), F.col("text").alias("text2")), "hub")
+        return stored(both.where(alike(F.col("text"), F.col("text2"), shingle, percent)).select(
+            F.col("node").alias("a"), F.col("hub").alias("b")), name)
+
+    pairs = stored(hub_pairs(members.withColumn("component", F.col("node"))), "pairs")
+    near = (pairs.join(registers_of, "node")
+            .join(registers_of.select(F.col("node").alias("hub"), F.col("registers").alias("r2"),
+                                      F.col("n_shingles").alias("n2")), "hub")
+            .where(estimate("registers", "r2", "n_shingles", "n2") >= percent / 100 - SLACK).select("node", "hub"))
+    links = links.union(confirmed(near, "links"))
+    # Only documents that share a band with another component can have a pair that was not compared.
+    current = (members.select("band", "node").join(connected_components(links), "node", "left")
+               .withColumn("component", F.coalesce("component", "node")))
+    mixed = current.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = stored(current.join(mixed, "band", "left_semi").select("node", "component").distinct(), "apart")
+    if not apart.isEmpty():
+        rest = texts.join(apart, "node").join(registers_of.select("node", "n_shingles"), "node")
+        links = links.union(confirmed(stored(remaining_pairs(rest, shingle, percent, folder), "rest"), "further"))
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     return (sketches.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

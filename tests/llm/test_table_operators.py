@@ -48,6 +48,20 @@ def test_near_duplicates_equal_exact_components(spark):
         (i, len(s), label[i], label[i] == i) for i, s in enumerate(sets)]
 
 
+def test_near_duplicates_do_not_depend_on_the_hubs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "hub_pairs", lambda members, real=near_duplicates.hub_pairs: real(members).limit(0))
+    rng = random.Random(6)
+    template, texts = words(rng, 200), []
+    for _ in range(60):
+        own = list(template)
+        for at in rng.sample(range(0, 200, 5), 10):
+            own[at] = f"own{rng.randrange(10**9)}"
+        texts += [" ".join(own), " ".join(own[:-4])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates.group_near_duplicates(docs, 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(120)}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components.connected_components(edges).collect()}
