@@ -1,14 +1,13 @@
 """Benchmark passages inside documents.
 
-A benchmark item stands for a window of words of its own size.  Every
-window of a document gets a 64-bit SimHash of its words, and so does every
-item.  The fingerprints are cut into eight blocks of eight bits: two that
-differ in at most seven bits agree in at least one block, so looking up
-each block finds every item within that radius.  Candidates are settled by
-the exact weighted similarity of their five-word shingles.
-
-Window sizes are rounded down to a geometric scale to keep them few; an
-item is fingerprinted by as many leading words, and compared whole.  Letter case does not count.
+A document holds a benchmark item if one of its windows, as many words long
+as the item, reaches a weighted similarity of 0.8 in five-word shingles.
+Such a window lacks at most a fifth of the item's shingles.  So of any
+larger share of them it has at least one, and looking up that share, the
+item's rarest shingles, finds every such passage, wherever words are
+missing or changed.  All windows around a found shingle are then compared
+exactly.  Windows end where their text does, so a passage cut off at the
+edge of a document counts with what is there.  Letter case does not count.
 """
 
 from __future__ import annotations
@@ -24,83 +23,60 @@ from tessera.llm.text_arrays import code_points, shingle_hashes, take_ranges, te
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BLOCKS = 8
-RADIUS = BLOCKS - 1
-MAX_WINDOW = 120           # keeps sums of a window within eight bits
 ITEMS_AT_ONCE = 20_000     # bounds what is sent to the executors
 
 
-def window_sizes() -> list[int]:
-    sizes = [SHINGLE]
-    while sizes[-1] < MAX_WINDOW:
-        sizes.append(min(MAX_WINDOW, max(sizes[-1] + 1, int(sizes[-1] * 1.2))))
-    return sizes
-
-
-def bit_votes(words: np.ndarray) -> np.ndarray:
-    """Running sums of each word's 64 votes, one row per word boundary; they wrap around at eight bits."""
-    bits = np.unpackbits(words.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1).view(np.int8)
-    votes = np.zeros((len(words) + 1, 64), np.int8)
-    np.cumsum(2 * bits - 1, axis=0, dtype=np.int8, out=votes[1:])
-    return votes
-
-
-def fingerprints(votes: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of every window of ``size`` words, as eight bytes."""
-    return np.packbits(votes[size:] - votes[:-size] > 0, axis=1)
-
-
 def text_words(text: str) -> np.ndarray:
     chars, _ = code_points([text.lower()])
     return word_hashes(chars, *word_bounds(chars))
 
 
+def best_similarity(own: Counter, shingles: list[int], hits: list[int]) -> float:
+    """Best weighted Jaccard similarity of an item's shingles and a window of a text that covers one of the ``hits``."""
+    size, best, at = own.total(), 0.0, 0
+    while at < len(hits):
+        # Hits whose windows overlap are searched in one go.
+        begin, last = max(0, hits[at] - size + 1), hits[at]
+        while at < len(hits) and hits[at] - last < 2 * size:
+            last, at = hits[at], at + 1
+        room, shared = dict(own), 0
+        for end in range(begin, last + size):
+            if end < len(shingles) and (new := shingles[end]) in room:
+                room[new] -= 1
+                shared += room[new] >= 0
+            if end - size >= begin and (old := shingles[end - size]) in room:
+                room[old] += 1
+                shared -= room[old] > 0
+            window = min(end + 1, len(shingles)) - max(end - size + 1, 0)
+            best = max(best, shared / (size + window - shared))
+    return best
+
+
 class ItemIndex:
-    """Fingerprints of benchmark items by window size and block."""
+    """Benchmark items by their rarest shingles."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.ids, self.sizes, self.shingles = [], [], []
-        by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
+        self.ids, self.shingles = [], []
         for item_id, text in items:
             words = text_words(text or "")
-            if len(words) < SHINGLE:
-                continue
-            size = max(s for s in window_sizes() if s <= len(words))
-            by_size.setdefault(size, []).append((len(self.ids), fingerprints(bit_votes(words[:size]), size)[0]))
-            self.ids.append(item_id)
-            self.sizes.append(len(words))
-            self.shingles.append(Counter(shingle_hashes(words, SHINGLE).tolist()))
-        self.tables = {}
-        for size, found in by_size.items():
-            numbers = np.array([n for n, _ in found])
-            prints = np.stack([p for _, p in found])
-            blocks = []
-            for b in range(BLOCKS):
-                order = np.argsort(prints[:, b], kind="stable")
-                offsets = np.searchsorted(prints[order, b], np.arange(257))
-                blocks.append((np.diff(offsets) > 0, offsets, order))
-            self.tables[size] = numbers, prints.view("<u8").ravel(), blocks
-
-    def candidates(self, votes: np.ndarray, size: int) -> set[tuple[int, int]]:
-        """(start word, item number) of all windows within the radius of an item."""
-        numbers, prints, blocks = self.tables[size]
-        windows = fingerprints(votes, size)
-        whole = windows.view("<u8").ravel()
-        found = set()
-        for b, (used, offsets, order) in enumerate(blocks):
-            at = np.flatnonzero(used[windows[:, b]])
-            items, lengths = take_ranges(order, offsets, windows[at, b].astype(np.int64))
-            at = np.repeat(at, lengths)
-            near = np.bitwise_count(whole[at] ^ prints[items]) <= RADIUS
-            found.update(zip(at[near].tolist(), numbers[items[near]].tolist()))
-        return found
-
-    def similarity(self, words: np.ndarray, start: int, item: int) -> float:
-        """Weighted Jaccard similarity of the item's shingles and those of the window at ``start``."""
-        own = self.shingles[item]
-        window = Counter(shingle_hashes(words[start:start + self.sizes[item]], SHINGLE).tolist())
-        shared = (own & window).total()
-        return shared / (own.total() + window.total() - shared)
+            if len(words) >= SHINGLE:
+                self.ids.append(item_id)
+                self.shingles.append(Counter(shingle_hashes(words, SHINGLE).tolist()))
+        spread = Counter(shingle for own in self.shingles for shingle in own)
+        keys, numbers = [], []
+        for number, own in enumerate(self.shingles):
+            left = own.total() // 5 + 1
+            for shingle in sorted(own, key=lambda x: (spread[x], x)):
+                if left <= 0:
+                    break
+                keys.append(shingle)
+                numbers.append(number)
+                left -= own[shingle]
+        keys, numbers = np.array(keys, np.uint64), np.array(numbers, np.int64)
+        order = np.argsort(keys, kind="stable")
+        self.numbers = numbers[order]
+        self.keys, first = np.unique(keys[order], return_index=True)
+        self.offsets = np.append(first, len(keys))
 
     def leaks(self, texts: list[str]) -> list[dict[int, float]]:
         """For each text, the benchmark items in it and their best similarity."""
@@ -108,17 +84,25 @@ class ItemIndex:
         starts, ends = word_bounds(chars)
         words = word_hashes(chars, starts, ends)
         bounds = np.searchsorted(starts, offsets)
-        votes = bit_votes(words)
         out: list[dict[int, float]] = [{} for _ in texts]
-        for size in self.tables:
-            if len(words) < size:
-                continue
-            for start, item in self.candidates(votes, size):
-                text = int(np.searchsorted(bounds, start, "right")) - 1
-                score = self.similarity(words[:bounds[text + 1]], start, item)
+        if len(words) < SHINGLE or not len(self.keys):
+            return out
+        shingles = shingle_hashes(words, SHINGLE)
+        key = np.minimum(np.searchsorted(self.keys, shingles), len(self.keys) - 1)
+        at = np.flatnonzero(self.keys[key] == shingles)
+        text = np.searchsorted(bounds, at, "right") - 1
+        within = at + SHINGLE <= bounds[text + 1]
+        at, text = at[within], text[within]
+        items, lengths = take_ranges(self.numbers, self.offsets, key[at])
+        hits: dict[int, dict[int, list[int]]] = {}
+        for t, item, place in zip(np.repeat(text, lengths).tolist(), items.tolist(), np.repeat(at, lengths).tolist()):
+            hits.setdefault(t, {}).setdefault(item, []).append(place - int(bounds[t]))
+        for t, found in hits.items():
+            own = shingles[bounds[t]:bounds[t + 1] - SHINGLE + 1].tolist()
+            for item, places in found.items():
+                score = best_similarity(self.shingles[item], own, places)
                 if score >= SIMILARITY:
-                    best = out[text]
-                    best[self.ids[item]] = max(score, best.get(self.ids[item], 0.0))
+                    out[t][self.ids[item]] = max(score, out[t].get(self.ids[item], 0.0))
         return out
 
 

@@ -82,6 +82,22 @@ def test_benchmark_passages_are_found_and_others_left_alone(spark):
     assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {d[0]: d[2] for d in docs}
 
 
+def test_benchmark_passages_with_missing_words_and_at_document_edges():
+    rng = random.Random(9)
+    items = [words(rng, 44) for _ in range(40)] + [words(rng, 300)]
+    index = benchmark_leaks.ItemIndex([(i, " ".join(item)) for i, item in enumerate(items)])
+    texts, want = [], []
+    for i, item in enumerate(items):
+        for passage in (item[4:], item[:-4], item[:2] + ["new"] + item[3:]):
+            texts += [" ".join(words(rng, 30) + passage + words(rng, 30)), " ".join(passage + words(rng, 30)),
+                      " ".join(words(rng, 30) + passage), " ".join(passage)]
+            want += [[i]] * 4
+        texts += [" ".join(item[8:]), " ".join(item[:-8]), " ".join(item[:len(item) // 2])]
+        want += [[i], [i], []]
+    assert [sorted(found) for found in index.leaks(texts)] == want
+    assert [sorted(found) for text in texts for found in index.leaks([text])] == want
+
+
 def test_url_rules_equal_checking_every_rule(spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
              ("block", "a.net/"), ("allow", "deep.a.net/es/x")]
