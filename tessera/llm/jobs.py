@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (benchmark_leaks, byte_pairs, credentials, language, line_runs, near_duplicates,
-                         personal_data, quality_embeddings, quality_rules, url_rules)
+from tessera.llm import (benchmark_leaks, byte_pairs, credentials, language, lattice_neighbours, line_runs,
+                         near_duplicates, personal_data, quality_embeddings, quality_rules, url_rules, whitening)
 from tessera.llm.samples import key_remainder
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -111,3 +111,13 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(credentials.span_text(F.col("base"), personal_data.KINDS), 256).alias("base_sha256"),
                         credentials.span_text(F.array_sort(F.concat("base", "added")), personal_data.KINDS).alias("spans"))
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of embeddings, with the number of vectors that each is linked to."""
+    return lattice_neighbours.link_near_vectors(read(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's coordinates on the sixteen components that carry most variance, scaled to variance 1."""
+    return whitening.whiten_embeddings(read(spark, folder, "embeddings"))
