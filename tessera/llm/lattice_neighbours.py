@@ -35,8 +35,8 @@ from tessera.llm.text_arrays import mix
 from tessera.session import new_scratch_folder
 
 TABLES = 8
-NEIGHBOURS = 8     # cells looked into around the own one
-FINENESS = 8.0     # lattice steps per unit of length, for 64 dimensions; grows with their square root
+NEIGHBOURS = 4     # cells looked into around the own one
+FINENESS = 7.0     # lattice steps per unit of length, for 64 dimensions; grows with their square root
 SHELLS = 8
 SIGN_BITS = 128
 EPSILON = 1e-6     # radians; angles this close to a bound are compared exactly
@@ -138,10 +138,10 @@ def sign_bits(vectors: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(out[:, 0]), pa.array(out[:, 1])], names=["first", "second"])
 
 
-def may_lie_within(a: Column, b: Column, angle: Column) -> Column:
-    """Whether sign bits allow an angle; misses about three in a million such pairs."""
+def may_lie_within(a: str, b: str, angle: Column) -> Column:
+    """Whether the sign bits under two names allow an angle; misses about three in a million such pairs."""
     share = F.least(angle / math.pi, F.lit(0.5))
-    unlike = F.bit_count(a["first"].bitwiseXOR(b["first"])) + F.bit_count(a["second"].bitwiseXOR(b["second"]))
+    unlike = sum(F.bit_count(F.col(f"{a}.{word}").bitwiseXOR(F.col(f"{b}.{word}"))) for word in ("first", "second"))
     return unlike <= SIGN_BITS * share + 4.5 * F.sqrt(SIGN_BITS * share * (1 - share))
 
 
@@ -201,7 +201,7 @@ class _Linker:
         first = self.store(homes.groupBy("cell").agg(F.min(F.struct("node", "bits")).alias("first"), F.count("*").alias("n"))
                            .where("n > 1"), "first-of-cells")
         met = homes.join(first, "cell").where(F.col("node") != F.col("first.node")).where(
-            may_lie_within(F.col("bits"), F.col("first.bits"), F.lit(self.widest / 2)))
+            may_lie_within("bits", "first.bits", F.lit(self.widest / 2)))
         near = self.store(self.close_to(met.select("node", F.col("first.node").alias("leader")).distinct()), "near")
         followers = near.select(F.col("node").alias("leader")).distinct()
         direct = self.store(near.join(followers, "leader", "left_anti").groupBy("node").agg(
@@ -222,13 +222,15 @@ class _Linker:
         radius = self.shells.groupBy("leader").agg(F.max("high").alias("radius"))
         leaders = self.store(radius.join(self.nodes.select(F.col("node").alias("leader"), "bits"), "leader"), "leaders")
         led = self.nodes.select("node", "embedding").join(self.members.select("node", "leader"), "node").join(leaders, "leader")
-        seen = led.select("leader", "bits", "radius", F.posexplode(cell_keys("embedding", NEIGHBOURS)).alias("at", "cell"))
-        seen = self.store(seen.groupBy("cell", "leader").agg(
-            F.min(F.col("at") % (NEIGHBOURS + 1)).alias("at"), F.first("bits").alias("bits"), F.first("radius").alias("radius")), "cells")
-        a, b = seen.alias("a"), seen.where("at = 0").alias("b")
-        met = a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.leader") != F.col("b.leader")) & may_lie_within(
-            F.col("a.bits"), F.col("b.bits"), F.col("a.radius") + F.col("b.radius") + self.widest))
-        pairs = met.select(F.least("a.leader", "b.leader").alias("a"), F.greatest("a.leader", "b.leader").alias("b")).distinct()
+        seen = led.select("leader", "bits.*", "radius", F.posexplode(cell_keys("embedding", NEIGHBOURS)).alias("at", "cell"))
+        seen = seen.groupBy("cell", "leader").agg(
+            F.min(F.col("at") % (NEIGHBOURS + 1)).alias("at"), *[F.max(c).alias(c) for c in ("first", "second", "radius")])
+        # Both sides are the same table, so that it is sorted into cells once; one of the two must live in the cell.
+        a, b = seen.alias("a"), seen.alias("b")
+        met = a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.leader") < F.col("b.leader"))
+                     & ((F.col("a.at") == 0) | (F.col("b.at") == 0))
+                     & may_lie_within("a", "b", F.col("a.radius") + F.col("b.radius") + self.widest))
+        pairs = met.select(F.col("a.leader").alias("a"), F.col("b.leader").alias("b")).distinct()
         return self.measured(pairs, "a", "b")
 
     def settle_links(self) -> None:
