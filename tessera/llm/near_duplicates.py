@@ -219,9 +219,12 @@ def remaining_pairs(texts: DataFrame, shingle: int, percent: int, folder: str) -
     """All pairs of different components that can reach the similarity.
 
     ``texts`` has ``node``, ``text``, ``n_shingles`` and ``component``.
-    Shingles that two sets share up to the last common place are counted,
-    and those behind it bound what else they can share; parity bits of the
-    whole sets rule out most of what is left.
+    Two sets meet in a shared shingle only where both still have enough
+    shingles behind it, so members of a large family, which share the
+    common shingles of their template but not their own rare ones, do not
+    meet at all.  Shingles that two sets share up to the last such place are
+    counted, and those behind it bound what else they can share; parity bits
+    of the whole sets rule out most of what is left.
     """
     common = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, shingle, folder))
     texts.select("node", "component", F.col("n_shingles").alias("n"),
@@ -232,7 +235,8 @@ def remaining_pairs(texts: DataFrame, shingle: int, percent: int, folder: str) -
     a, b = shown.where("short").alias("a"), shown.alias("b")
     met = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.component") != F.col("b.component"))
                  & (F.struct("a.n", "a.node") < F.struct("b.n", "b.node"))
-                 & (100 * F.col("a.n") >= percent * F.col("b.n")))
+                 & ((100 + percent) * F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+                    >= percent * (F.col("a.n") + F.col("b.n"))))
     shared = met.groupBy(F.col("a.node").alias("node"), F.col("b.node").alias("hub"), F.col("a.n").alias("n"),
                          F.col("b.n").alias("m")).agg(
         F.count("*").alias("shared"), F.max("a.place").alias("i"), F.max("b.place").alias("j"))
@@ -273,7 +277,7 @@ def group_near_duplicates(documents: DataFrame, shingle: int = 5, percent: int =
     sketches = stored(documents.select("doc_id", sketch("text", shingle).alias("s")).select("doc_id", "s.*"), "sketches")
     usable = sketches.where("set_id is not null and doc_id is not null")
     # Equal sets: every document hangs on the smallest id of its set.
-    sets = usable.groupBy("set_id").agg(F.min("doc_id").alias("node"))
+    sets = stored(usable.groupBy("set_id").agg(F.min("doc_id").alias("node")), "sets")
     copies = usable.select("doc_id", "set_id").join(sets, "set_id").where("doc_id <> node").select(
         F.col("doc_id").alias("a"), F.col("node").alias("b"))
     nodes = usable.join(sets.select("set_id", F.col("node").alias("doc_id")), ["set_id", "doc_id"], "left_semi")
