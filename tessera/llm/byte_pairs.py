@@ -14,6 +14,7 @@ null or no ids gives no bytes.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 
 import numpy as np
@@ -30,7 +31,7 @@ OTHER, LETTER, NUMBER, SPACE, END = range(5)
 
 NO_PAIR = np.int32(2**31 - 1)
 MAX_WIDTH = 512            # longer pieces are merged one by one with a priority queue
-CACHED_PIECES = 400_000    # per worker; bounds the memory of remembered pieces
+CACHED_PIECES = 200_000    # per worker; bounds the memory of remembered pieces
 CACHED_LENGTH = 64
 DECODED_AT_ONCE = 200_000  # ids
 
@@ -154,6 +155,10 @@ class BytePairCodec:
         ends = np.append(starts[1:], len(chars))
         text_of = np.searchsorted(starts, offsets)
         hashes = word_hashes(chars, starts, ends)
+        # Long pieces can be made to share such a hash, so they get one of their characters that cannot.
+        for i in np.flatnonzero(ends - starts > CACHED_LENGTH):
+            digest = hashlib.blake2b(chars[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
+            hashes[i] = int.from_bytes(digest, "little")
         hashes[text_of[1:] - 1] = 0                       # the line feeds after the texts
         distinct, first, index = np.unique(hashes, return_index=True, return_inverse=True)
         keys = distinct.tolist()
