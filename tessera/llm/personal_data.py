@@ -15,6 +15,7 @@ texts have none.  Found spans of the field never touch those of a pattern.
 from __future__ import annotations
 
 import re
+import string
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable
@@ -29,8 +30,9 @@ from pyspark.sql import functions as F
 from tessera.llm.samples import MAX_CHARS, thin_out
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -59,12 +61,28 @@ def digits_of(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def email_spans(text: str) -> list[Span]:
+    """Leftmost e-mail addresses that do not overlap, searched outwards from every ``@``."""
+    found, last, at = [], 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > last and text[start - 1] in LOCAL_PART:
+            start -= 1
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            found.append((start, 0, last := domain.end()))
+        else:
+            last = at
+        at = text.find("@", at + 1)
+    return found
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans in standard notation, by start and kind."""
-    found = [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)] if "@" in text else []
+    found = email_spans(text)
     if re.search("[0-9]", text):
         found += [(m.start(), 1, m.end()) for m in IP.finditer(text)
-                  if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
+                  if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split(".")))]
         found += [(m.start(), 2, m.end()) for m in CARD.finditer(text)
                   if 12 <= len(d := digits_of(m[0])) <= 19 and luhn(d)]
         found += [(m.start(), 3, m.end()) for m in PHONE.finditer(text) if 9 <= len(digits_of(m[0])) <= 15]
@@ -167,23 +185,34 @@ def overlap_test(spans: list[Span]) -> Callable[[int, int], bool]:
     return overlaps
 
 
+def free_ranges(text: str, taken: list[Span]) -> list[tuple[int, int]]:
+    """The parts of a text between the given spans, which are sorted by start."""
+    out, at = [], 0
+    for start, _, end in taken:
+        if start > at:
+            out.append((at, start))
+        at = max(at, end)
+    return [*out, (at, len(text))]
+
+
 def zones(text: str, taken: list[Span]) -> list[list[tuple[int, int]]]:
-    """Word bounds around digit groups and spelled-out addresses that no pattern has taken."""
-    overlaps = overlap_test(taken)
-    hits = [m.span() for m in TRIGGER.finditer(text) if not overlaps(*m.span())]
-    if not hits:
-        return []
-    words = [m.span() for m in WORD.finditer(text)]
-    ends = np.array([e for _, e in words])
-    out, last = [], -1
-    for start, end in hits:
-        first = max(0, int(np.searchsorted(ends, start, "right")) - CONTEXT)
-        stop = min(len(words), int(np.searchsorted(ends, end)) + 1 + CONTEXT)
-        if first < last:
-            out[-1].extend(words[last:stop])
-        else:
-            out.append(words[first:stop])
-        last = max(last, stop)
+    """Word bounds around digit groups and spelled-out addresses, within what no pattern has taken."""
+    out = []
+    for low, high in free_ranges(text, taken):
+        hits = [m.span() for m in TRIGGER.finditer(text, low, high)]
+        if not hits:
+            continue
+        words = [m.span() for m in WORD.finditer(text, low, high)]
+        ends = np.array([e for _, e in words])
+        last = -1
+        for start, end in hits:
+            first = max(0, int(np.searchsorted(ends, start, "right")) - CONTEXT)
+            stop = min(len(words), int(np.searchsorted(ends, end)) + 1 + CONTEXT)
+            if first < last:
+                out[-1].extend(words[last:stop])
+            else:
+                out.append(words[first:stop])
+            last = max(last, stop)
     return out
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,50 @@ def test_personal_data_patterns_and_learned_spans(spark):
     assert added == {5: ["(417) 555-1234"]}
 
 
+def test_email_and_ip_patterns_equal_plain_regular_expressions():
+    rng = random.Random(4)
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for _ in range(3000):
+        text = "".join(rng.choice("ab@@..-_ 0019") for _ in range(40))
+        want = [(m.start(), 0, m.end()) for m in email.finditer(text)]
+        want += [(m.start(), 1, m.end()) for m in ip.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [s for s in personal_data.pattern_spans(text) if s[1] < 2] == sorted(want)
+
+
+def test_very_long_runs_take_seconds(spark):
+    # Numbers, the address and the key are made up for the test.
+    million = 1_000_000
+    empty = personal_data.SpanField()
+    began = time.monotonic()
+    assert personal_data.all_spans("0" * million + ".1.2.3", empty)[0] == [(0, 1, million + 6)]
+    assert personal_data.all_spans("0" * million, empty)[0] == []
+    assert personal_data.all_spans("a" * million + " b@c.example", empty)[0] == [(million + 1, 0, million + 12)]
+    key = "AKIA" + "Z9" * 8
+    text = F.concat(F.lit(key), F.repeat(F.concat(F.lit(" "), (F.col("id") + 12345).cast("string")), million // 6))
+    rows = spark.range(1).select(text.alias("text")).select(
+        credentials.linked_spans(F.col("text"), credentials.base_spans(F.col("text"))).alias("linked"))
+    assert rows.first().linked == []
+    assert time.monotonic() - began < 60
+
+
+def test_number_beside_an_address_is_searched():
+    text = "call (417) 555-1234 10.0.0.5 now"
+    taken = personal_data.pattern_spans(text)
+    assert [[text[s:e] for s, e in zone] for zone in personal_data.zones(text, taken)] == [["call", "(417)", "555-1234"]]
+
+
+def test_long_pieces_with_equal_hashes_are_told_apart():
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256}
+    codec = byte_pairs.BytePairCodec(ranks)
+    # Sums of powers modulo 2**64 cannot tell such a word from its mirror image in a and b.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    mirror = word.translate(str.maketrans("ab", "ba"))
+    ids, lengths = codec.encode_batch([word, mirror])
+    data, _ = codec.decode_batch(ids)
+    assert data.tobytes().decode() == word + mirror and len(lengths) == 2
+
+
 def labelled(spark, n=400):
     rng = random.Random(1)
     words = {"en": "the of and with from this that have".split(), "de": "der die und nicht ein auch über schön".split()}
