@@ -46,10 +46,10 @@ def text_version(text: Column) -> Column:
 def long_lines(documents: DataFrame) -> DataFrame:
     """Hashes of the lines long enough to be dropped, with their place in the text."""
     lines = documents.where("doc_id is not null").select(
-        "doc_id", text_version(F.col("text")).alias("version"), F.posexplode(lines_of(F.col("text"))).alias("at", "line"))
-    keys = lines.where(F.length("line") >= MIN_LENGTH).select("doc_id", "version", "at", line_key(F.col("line")).alias("key"))
+        "doc_id", text_version(F.col("text")).alias("_version"), F.posexplode(lines_of(F.col("text"))).alias("at", "line"))
+    keys = lines.where(F.length("line") >= MIN_LENGTH).select("doc_id", "_version", "at", line_key(F.col("line")).alias("key"))
     return keys.where(F.length("key") >= MIN_LENGTH).select(
-        "doc_id", "version", "at", F.xxhash64("key").alias("hash"), F.hash("key").alias("check"))
+        "doc_id", "_version", "at", F.xxhash64("key").alias("hash"), F.hash("key").alias("check"))
 
 
 class LineRuns:
@@ -74,11 +74,14 @@ class LineRuns:
         return self._store(merge_runs(runs).where(F.col("documents") >= MIN_DOCUMENTS)) if runs else None
 
     def add(self, lines: DataFrame) -> None:
-        """Index one batch; its ids are smaller than those of earlier batches."""
+        """Index one batch; its ids are smaller than those of earlier batches.
+
+        Lines are counted first, so a very common one meets the runs as one row.
+        """
         settled = self.settled()
-        if settled is not None:
-            lines = lines.join(settled.hint("merge"), LINE, "left_anti")
         run = lines.groupBy(*LINE).agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("largest"))
+        if settled is not None:
+            run = run.join(settled.hint("merge"), LINE, "left_anti")
         self.levels[0].append(self._store(run))
         self.compact()
 
@@ -116,12 +119,12 @@ def drop_shared_lines(documents: DataFrame) -> DataFrame:
         batch = lines if low is None else lines.where(F.col("doc_id") >= int(low))
         runs.add(batch if high is None else batch.where(F.col("doc_id") < int(high)))
     dropped = (lines.join(runs.settled(), LINE).where(F.col("doc_id") < F.col("largest"))
-               .groupBy("doc_id", "version").agg(F.collect_set("at").alias("gone")))
-    rows = documents.drop("n_lines", "n_dropped").withColumn("version", text_version(F.col("text")))
-    joined = rows.join(dropped, ["doc_id", "version"], "left")
+               .groupBy("doc_id", "_version").agg(F.collect_set("at").alias("_gone")))
+    rows = documents.drop("n_lines", "n_dropped").withColumn("_version", text_version(F.col("text")))
+    joined = rows.join(dropped, ["doc_id", "_version"], "left")
     text = F.coalesce("text", F.lit(""))
-    left = F.array_join(F.filter(lines_of(text), lambda line, at: ~F.array_contains("gone", at)), "\n")
-    return joined.select(*[F.when(F.col("gone").isNull(), F.col("text")).otherwise(left).alias(c) if c == "text" else F.col(c)
+    left = F.array_join(F.filter(lines_of(text), lambda line, at: ~F.array_contains("_gone", at)), "\n")
+    return joined.select(*[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left).alias(c) if c == "text" else F.col(c)
                            for c in documents.columns if c not in ("n_lines", "n_dropped")],
                          F.size(lines_of(text)).cast("long").alias("n_lines"),
-                         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"))
+                         F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_dropped"))

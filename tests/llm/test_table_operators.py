@@ -24,6 +24,22 @@ def test_shared_lines_stay_in_the_largest_document_only(spark):
     assert line_runs.drop_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_shared_lines_keep_columns_of_any_name_and_equal_a_plain_count(spark):
+    rng = random.Random(12)
+    pool = [f"line number {i} is long enough to be looked at, surely" for i in range(30)]
+    texts = ["\n".join(rng.choice(pool + ["short"]) for _ in range(rng.randrange(1, 5))) for _ in range(60)]
+    holders = {}
+    for i, text in enumerate(texts):
+        for line in text.split("\n"):
+            holders.setdefault(line, set()).add(i)
+    want = {i: "\n".join(line for line in text.split("\n") if line == "short" or len(holders[line]) < 5 or max(holders[line]) == i)
+            for i, text in enumerate(texts)}
+    docs = spark.createDataFrame([(i, t, "v", "g", "a") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, version string, gone string, at string")
+    got = line_runs.drop_shared_lines(docs).collect()
+    assert {r.doc_id: r.text for r in got} == want and {(r.version, r.gone, r["at"]) for r in got} == {("v", "g", "a")}
+
+
 def test_near_duplicates_equal_exact_components(spark):
     rng = random.Random(4)
     texts = []
