@@ -28,4 +28,4 @@ def blank_to_null(c: Column) -> Column:
 
 def whole_number_text(c: Column) -> Column:
     """A numeric code printed as a whole number, e.g. 120345.0 -> '120345'."""
-    return F.format_string("%.0f", c)
+    return F.format_string("%.0f", c.cast("double"))

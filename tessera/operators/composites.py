@@ -117,11 +117,11 @@ COMPOSITE_AGGREGATES: dict[str, Callable[[], dict[str, Column]]] = {
 
 
 def _group_observations(spark: SparkSession, data_dir: str, group: Group,
-                        start: dt.date | None, end: dt.date | None) -> DataFrame:
+                        start: dt.date | None, end: dt.date | None, stored_as: dict[str, str]) -> DataFrame:
     """Raw rows of every table of the group, tagged with their table name."""
     parts = []
     for table in group.tables:
-        df = read_observations(spark, data_dir, table, start, end)
+        df = read_observations(spark, data_dir, table, start, end, stored_as=stored_as.get(table))
         if table not in DELIVERY_TABLES:
             df = df.withColumn("ingest_ts", F.lit(None).cast("timestamp_ntz"))
         parts.append(df.withColumn("src", F.lit(table)))
@@ -134,14 +134,16 @@ def _group_observations(spark: SparkSession, data_dir: str, group: Group,
 def current_observations(spark: SparkSession, data_dir: str, group: Group,
                          start: dt.date | None, end: dt.date | None,
                          bucket: Callable[[Column], Column] | None = None,
-                         cells: DataFrame | None = None) -> DataFrame:
+                         cells: DataFrame | None = None,
+                         stored_as: dict[str, str] | None = None) -> DataFrame:
     """Current rows of a group with its per-observation formulas applied.
 
     ``bucket`` maps the observation date to a time bucket (a day or a
     period start).  ``cells`` limits the rows to the grid cells that it
-    lists in ``ix`` and ``iy``.
+    lists in ``ix`` and ``iy``.  ``stored_as`` maps a source table to the
+    table to read in its place.
     """
-    raw = _group_observations(spark, data_dir, group, start, end)
+    raw = _group_observations(spark, data_dir, group, start, end, stored_as or {})
     if cells is not None:
         raw = raw.where(cell_range_filter(cells))
     day = F.to_date("ts")
@@ -169,13 +171,14 @@ def current_observations(spark: SparkSession, data_dir: str, group: Group,
 def composite(spark: SparkSession, data_dir: str, group_name: str,
               start: dt.date | None, end: dt.date | None,
               bucket: Callable[[Column], Column] | None = None,
-              bucket_name: str = "bucket", cells: DataFrame | None = None) -> DataFrame:
+              bucket_name: str = "bucket", cells: DataFrame | None = None,
+              stored_as: dict[str, str] | None = None) -> DataFrame:
     """``(ix, iy, <bucket_name>, metric columns…)``: one row per cell and bucket with data.
 
     With ``cells``, only for the grid cells listed there.
     """
     group = GROUPS[group_name]
-    obs = current_observations(spark, data_dir, group, start, end, bucket, cells)
+    obs = current_observations(spark, data_dir, group, start, end, bucket, cells, stored_as)
     aggs = COMPOSITE_AGGREGATES[group_name]()
     out = obs.groupBy("ix", "iy", "bucket").agg(*[c.alias(n) for n, c in aggs.items()])
     return out.withColumnRenamed("bucket", bucket_name)

@@ -12,16 +12,18 @@ from ..functions.periods import period_end_of, period_label, period_start_of, pe
 
 
 def zonal_mean(values: DataFrame, weights: DataFrame, metrics: list[str],
-               bucket: str, region: str = "region_id") -> DataFrame:
+               bucket: str, region: str = "region_id", keys: tuple[str, ...] = ()) -> DataFrame:
     """Area-weighted mean of each metric over each region, per time bucket.
 
     ``sum(w*v) / sum(w)`` over the region's cells whose value is non-NULL;
     NULL when there is none.  The spatial reducer is always the mean, also
     for minima, maxima and rainfall totals.  The join is on integer cell keys;
     Spark broadcasts the weight table only when its measured size is below
-    the broadcast threshold and otherwise shuffles both sides.
+    the broadcast threshold and otherwise shuffles both sides.  ``keys``
+    names further columns of both tables that must agree.
     """
-    j = values.join(weights.select(region, "ix", "iy", "weight"), ["ix", "iy"])
+    on = ["ix", "iy", *keys]
+    j = values.join(weights.select(region, *on, "weight"), on)
     w = F.col("weight")
     aggs = [F.try_divide(F.sum(w * F.col(m)), F.sum(F.when(F.col(m).isNotNull(), w))).alias(m)
             for m in metrics]

@@ -46,6 +46,7 @@ class PanelRequest:
     wave_buffer_km: float = 50.0
     custom_boundaries: bool = False
     admin_level: int = 1
+    stored_as: dict[str, str] | None = None  # source table -> table to read in its place
 
     def validate(self) -> None:
         check_range(self.start, self.end, self.frequency)
@@ -164,12 +165,12 @@ def group_period_values(spark: SparkSession, data_dir: str, group_name: str, wei
         scan_start = req.end
     if strategy == "daily_first":
         cells = composite(spark, data_dir, group_name, scan_start, req.end, bucket_name="source_date",
-                          cells=weights)
+                          cells=weights, stored_as=req.stored_as)
         daily = zonal_mean(cells, weights, metrics, "source_date")
         return rollup_daily(daily, group_name, metrics, req.start, req.end, req.frequency)
     cells = composite(spark, data_dir, group_name, scan_start, req.end,
                       bucket=lambda d: period_start_of(d, req.start, req.frequency),
-                      bucket_name="period_start", cells=weights)
+                      bucket_name="period_start", cells=weights, stored_as=req.stored_as)
     per = zonal_mean(cells, weights, metrics, "period_start")
     return direct_summary(per, group_name, metrics, req.frequency)
 

@@ -90,6 +90,21 @@ def panel_all_groups(spark: SparkSession, data_dir: str, country: str = D.COUNTR
     return rows.orderBy("region_name", "period_start", "region_id", "_g").drop("_g")
 
 
+def panel_all_groups_direct_many_regions(spark: SparkSession, data_dir: str, country: str = D.COUNTRY,
+                                         start: dt.date = D.START, end: dt.date = D.END, strategy: str = "auto",
+                                         edition: str = "gaul_level2_split", waves: str = "era5_wave_coast") -> DataFrame:
+    """All sixteen metrics per month for a finer district edition, with waves of offshore cells.
+
+    From 75 districts on, the automatic strategy reduces every cell over the
+    whole month; with fewer it starts from daily values, as in
+    ``panel_all_groups``.
+    """
+    regions = admin_regions(spark, data_dir, country, 2, edition=edition)
+    req = PanelRequest(start, end, "monthly", strategy, D.WAVE_BUFFER_KM, admin_level=2, stored_as={"era5_wave": waves})
+    rows = all_groups_metric_rows(spark, data_dir, regions, req)
+    return rows.orderBy("region_name", "period_start", "region_id", "_g").drop("_g")
+
+
 def province_panel_all_groups_weekly(spark: SparkSession, data_dir: str, country: str = D.COUNTRY,
                                      start: dt.date = D.START, end: dt.date = D.END,
                                      strategy: str = "daily_first") -> DataFrame:

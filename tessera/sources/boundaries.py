@@ -20,10 +20,11 @@ from .observations import read_table
 REGION_FIELDS = ["country", "region_name", "region_id", "gaul_code", "admin_level"]
 
 
-def read_admin(spark: SparkSession, data_dir: str, level: int) -> DataFrame:
+def read_admin(spark: SparkSession, data_dir: str, level: int, edition: str | None = None) -> DataFrame:
+    """Boundaries of a level; ``edition`` names another table of the same layout."""
     if level not in (1, 2):
         raise ValueError("administrative level must be 1 or 2")
-    return read_table(spark, data_dir, f"gaul_level{level}")
+    return read_table(spark, data_dir, edition or f"gaul_level{level}")
 
 
 def standardize_admin(df: DataFrame, level: int) -> DataFrame:
@@ -46,13 +47,14 @@ def standardize_admin(df: DataFrame, level: int) -> DataFrame:
 
 
 def admin_regions(spark: SparkSession, data_dir: str, country: str, level: int,
-                  region_name: str | None = None, parent_name: str | None = None) -> DataFrame:
+                  region_name: str | None = None, parent_name: str | None = None,
+                  edition: str | None = None) -> DataFrame:
     """Features of one country at level 1 or 2, optionally one name or one province.
 
     Names match exactly and case-sensitively.  The parent filter applies only
     at level 2.
     """
-    df = read_admin(spark, data_dir, level).where(F.col("ADM0_NAME") == country)
+    df = read_admin(spark, data_dir, level, edition).where(F.col("ADM0_NAME") == country)
     if level == 2 and parent_name:
         df = df.where(F.col("ADM1_NAME") == parent_name)
     if region_name:

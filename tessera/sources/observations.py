@@ -68,9 +68,11 @@ def cell_range_filter(cells: DataFrame) -> Column:
 
 def read_observations(spark: SparkSession, data_dir: str, table: str,
                       start: dt.date | None = None, end: dt.date | None = None,
-                      bands: list[str] | None = None) -> DataFrame:
+                      bands: list[str] | None = None, stored_as: str | None = None) -> DataFrame:
     """Raw rows of one observation table for days ``start`` to ``end`` inclusive.
 
+    ``stored_as`` names another table of the same layout to read instead.
+
     Only the keys, the wanted bands and (for delivery tables) ``ingest_ts``
     are read.
     """
@@ -78,6 +80,6 @@ def read_observations(spark: SparkSession, data_dir: str, table: str,
     cols += bands if bands is not None else TABLE_BANDS[table]
     if table in DELIVERY_TABLES:
         cols.append("ingest_ts")
-    df = read_table(spark, data_dir, table).select(*cols)
+    df = read_table(spark, data_dir, stored_as or table).select(*cols)
     cond = time_range_filter(start, end + dt.timedelta(days=1) if end else None)
     return df.where(cond) if cond is not None else df
