@@ -13,7 +13,7 @@ from ..operators.cases import (aggregate_cases, assign_periods, join_cases_by_pe
 from ..operators.zonal import spine
 from ..session import new_scratch_folder, write_tables
 from ..sources.boundaries import admin_regions
-from ..sources.cases import load_reports
+from ..sources.cases import load_reports, load_uploads
 from ..sources.observations import read_table
 from . import defaults as D
 from .panel_jobs import weekly_rainfall_daily_first
@@ -36,6 +36,21 @@ def case_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
+def import_uploads(spark: SparkSession, reports: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Case uploads of health facilities, one per facility and month of arrival, each in its own date style.
+
+    Returns one row per upload.  Writes ``loaded_cases`` with their dates,
+    and ``rejected_cases``: every row of a refused upload and every row
+    without a readable date, with the reason.
+    """
+    month = F.trunc(F.to_date("received_ts"), "month").alias("upload_month")
+    rows = reports.select("report_id", "facility_id", month, "date", "district", "dengue_cases").distinct()
+    out_dir = out_dir or new_scratch_folder(spark, "case-uploads")
+    uploads, loaded, rejected = load_uploads(rows, ["facility_id", "upload_month"])
+    write_tables(spark, out_dir, {"loaded_cases": loaded, "rejected_cases": rejected})
+    return uploads.select("facility_id", "upload_month", "status", "date_style", "row_count", "loaded_count", "dengue_cases")
+
+
 def normalize_case_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How free-text district spellings collapse to join keys, with report counts."""
     raw = read_table(spark, data_dir, "dengue_reports").select("report_id", "district").distinct()

@@ -62,6 +62,8 @@ def export_bundle(spark: SparkSession, data_dir: str, out_dir: str, scope: Scope
                   case_file: CaseFile | None = None) -> dict[str, DataFrame]:
     """Write data_wide, data_long, merged_dengue, periods, metadata and datasets under ``out_dir``.
 
+    Case rows with an unreadable date are written to ``rejected_cases``.
+
     ``case_aggregate`` (sum, mean, max or min) reduces the case counts of
     each district and period before they are merged.  Cases come from
     ``case_file`` or else from the table ``dengue_reports``.
@@ -87,10 +89,11 @@ def export_bundle(spark: SparkSession, data_dir: str, out_dir: str, scope: Scope
     write("data_long", wide_to_long(out["data_wide"]))
     if with_cases:
         if case_file:
-            clean, _ = read_case_csv(spark, case_file.path, case_file.date_column, case_file.cases_column,
-                                     case_file.region_column)
+            clean, rejected = read_case_csv(spark, case_file.path, case_file.date_column, case_file.cases_column,
+                                            case_file.region_column)
         else:
-            clean, _ = load_reports(spark, data_dir)
+            clean, rejected = load_reports(spark, data_dir)
+        write("rejected_cases", rejected)
         by_region = case_file is None or case_file.region_column is not None
         agg = aggregate_cases(clean, start, end, frequency, by_region, case_aggregate)
         join = join_cases_by_region if by_region else join_cases_by_period

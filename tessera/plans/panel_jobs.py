@@ -99,8 +99,9 @@ def panel_all_groups_direct_many_regions(spark: SparkSession, data_dir: str, cou
     whole month; with fewer it starts from daily values, as in
     ``panel_all_groups``.
     """
-    regions = admin_regions(spark, data_dir, country, 2, edition=edition)
-    req = PanelRequest(start, end, "monthly", strategy, D.WAVE_BUFFER_KM, admin_level=2, stored_as={"era5_wave": waves})
+    stored_as = {"gaul_level2": edition, "era5_wave": waves}
+    regions = admin_regions(spark, data_dir, country, 2, stored_as=stored_as)
+    req = PanelRequest(start, end, "monthly", strategy, D.WAVE_BUFFER_KM, admin_level=2, stored_as=stored_as)
     rows = all_groups_metric_rows(spark, data_dir, regions, req)
     return rows.orderBy("region_name", "period_start", "region_id", "_g").drop("_g")
 

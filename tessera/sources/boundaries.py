@@ -20,11 +20,13 @@ from .observations import read_table
 REGION_FIELDS = ["country", "region_name", "region_id", "gaul_code", "admin_level"]
 
 
-def read_admin(spark: SparkSession, data_dir: str, level: int, edition: str | None = None) -> DataFrame:
-    """Boundaries of a level; ``edition`` names another table of the same layout."""
+def read_admin(spark: SparkSession, data_dir: str, level: int,
+               stored_as: dict[str, str] | None = None) -> DataFrame:
+    """Boundaries of a level; ``stored_as`` maps a table to another one, of the same layout, to read instead."""
     if level not in (1, 2):
         raise ValueError("administrative level must be 1 or 2")
-    return read_table(spark, data_dir, edition or f"gaul_level{level}")
+    table = f"gaul_level{level}"
+    return read_table(spark, data_dir, (stored_as or {}).get(table, table))
 
 
 def standardize_admin(df: DataFrame, level: int) -> DataFrame:
@@ -48,13 +50,13 @@ def standardize_admin(df: DataFrame, level: int) -> DataFrame:
 
 def admin_regions(spark: SparkSession, data_dir: str, country: str, level: int,
                   region_name: str | None = None, parent_name: str | None = None,
-                  edition: str | None = None) -> DataFrame:
+                  stored_as: dict[str, str] | None = None) -> DataFrame:
     """Features of one country at level 1 or 2, optionally one name or one province.
 
     Names match exactly and case-sensitively.  The parent filter applies only
     at level 2.
     """
-    df = read_admin(spark, data_dir, level, edition).where(F.col("ADM0_NAME") == country)
+    df = read_admin(spark, data_dir, level, stored_as).where(F.col("ADM0_NAME") == country)
     if level == 2 and parent_name:
         df = df.where(F.col("ADM1_NAME") == parent_name)
     if region_name:
@@ -94,7 +96,8 @@ class Scope:
             raise ValueError("administrative level must be 0, 1 or 2")
 
 
-def resolve_scope(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+def resolve_scope(spark: SparkSession, data_dir: str, scope: Scope,
+                  stored_as: dict[str, str] | None = None) -> DataFrame:
     """Region table (standard fields and geometry) for a scope.
 
     Level 0, or a request with neither a name nor ``all_regions``, is the
@@ -103,20 +106,22 @@ def resolve_scope(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame
     """
     scope.validate()
     if scope.admin_level == 0 or (not scope.region_name and not scope.all_regions):
-        provinces = admin_regions(spark, data_dir, scope.country, 1)
+        provinces = admin_regions(spark, data_dir, scope.country, 1, stored_as=stored_as)
         return relabel(provinces, scope.country, 0)
     feats = admin_regions(spark, data_dir, scope.country, scope.admin_level,
-                          region_name=scope.region_name, parent_name=scope.parent_region_name)
+                          region_name=scope.region_name, parent_name=scope.parent_region_name,
+                          stored_as=stored_as)
     if scope.region_name:
         return relabel(feats, scope.region_name, scope.admin_level)
     return feats
 
 
-def check_scope_exists(spark: SparkSession, data_dir: str, scope: Scope) -> int:
+def check_scope_exists(spark: SparkSession, data_dir: str, scope: Scope,
+                       stored_as: dict[str, str] | None = None) -> int:
     """Count matching features before any work; raise when there are none."""
     scope.validate()
     level = max(scope.admin_level, 1)
-    df = read_admin(spark, data_dir, level).where(F.col("ADM0_NAME") == scope.country)
+    df = read_admin(spark, data_dir, level, stored_as).where(F.col("ADM0_NAME") == scope.country)
     if scope.admin_level == 2 and scope.parent_region_name:
         df = df.where(F.col("ADM1_NAME") == scope.parent_region_name)
     if scope.region_name and scope.admin_level > 0:

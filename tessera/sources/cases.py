@@ -2,29 +2,31 @@
 
 Reports arrive as text: dates as ``yyyy-mm-dd``, counts as free text, and
 district names in many spellings.  Cleaning is a single pass of native
-expressions plus one de-duplication on ``report_id``.
+expressions plus one de-duplication on ``report_id``.  Files of users may
+write dates in another style, which all dates of a file choose together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import DATE_STYLES, date_in_style, vote_date_styles
 from ..functions.text import normalize_name
 from .observations import read_table
 
 CASE_COLUMNS = ["report_id", "facility_id", "source_date", "region_name", "region_name_key",
                 "dengue_cases"]
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
 def parse_iso_date(text: Column) -> Column:
     """A valid calendar date written ``yyyy-mm-dd``; NULL for anything else."""
-    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    return date_in_style(text, "iso")
 
 
 def parse_count(text: Column) -> Column:
@@ -40,7 +42,8 @@ def require_columns(df: DataFrame, columns: list[str]) -> None:
 
 
 def clean_reports(raw: DataFrame, date_col: str = "date", cases_col: str = "dengue_cases",
-                  region_col: str | None = "district") -> tuple[DataFrame, DataFrame]:
+                  region_col: str | None = "district",
+                  parse_date: Callable[[Column], Column] = parse_iso_date) -> tuple[DataFrame, DataFrame]:
     """Cleaned cases and quarantined rows.
 
     One cleaned row per distinct ``report_id`` with a present, valid date.
@@ -52,13 +55,15 @@ def clean_reports(raw: DataFrame, date_col: str = "date", cases_col: str = "deng
     # Rows sharing a report_id are copies, so distinct rows over the columns
     # used here are one per report; grouping on all of them keeps every
     # aggregation buffer empty (a hash aggregate with map-side reduction).
-    return parse_reports(raw.select("report_id", "facility_id", *needed).distinct(), date_col, cases_col, region_col)
+    return parse_reports(raw.select("report_id", "facility_id", *needed).distinct(), date_col, cases_col, region_col,
+                         parse_date)
 
 
 def parse_reports(df: DataFrame, date_col: str = "date", cases_col: str = "dengue_cases",
-                  region_col: str | None = "district") -> tuple[DataFrame, DataFrame]:
+                  region_col: str | None = "district",
+                  parse_date: Callable[[Column], Column] = parse_iso_date) -> tuple[DataFrame, DataFrame]:
     """Cleaned and quarantined rows of reports that hold no copies."""
-    parsed = parse_iso_date(F.col(date_col))
+    parsed = parse_date(F.col(date_col))
     region = F.col(region_col) if region_col else F.lit(None).cast("string")
     df = df.select(
         "report_id", "facility_id", F.col(date_col).alias("_date_text"),
@@ -89,9 +94,39 @@ def read_case_csv(spark: SparkSession, path: str, date_col: str = "date",
                   cases_col: str = "dengue_cases", region_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """A user's case file (CSV with a header), read as text and cleaned.
 
-    Files carry no ``report_id``; one is made from the file position.
+    Files carry no ``report_id``; one is made from the file position.  The
+    date style is the one in which most dates of the file are valid; a file
+    whose style stays open is an error.
     """
     raw = spark.read.option("header", True).csv(path)
     raw = raw.withColumn("report_id", F.monotonically_increasing_id()).withColumn(
         "facility_id", F.lit(None).cast("bigint"))
-    return clean_reports(raw, date_col, cases_col, region_col)
+    require_columns(raw, [date_col])
+    found = vote_date_styles(raw, [], date_col).first()
+    if found["status"] != "loaded" and found["row_count"]:
+        raise ValueError(f"the dates in {date_col!r} of {path} are {found['status']}; expected one of {list(DATE_STYLES)}")
+    return clean_reports(raw, date_col, cases_col, region_col,
+                         lambda text: date_in_style(text, found["date_style"] or "iso"))
+
+
+def load_uploads(reports: DataFrame, upload: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Case reports of many uploads, each with a date style of its own.
+
+    ``upload`` names the columns that tell uploads apart; ``reports`` holds
+    no copies.  Returns the uploads with their status, style, and loaded
+    rows and cases; the loaded rows with ``source_date``; and all rows that
+    were not loaded, with the reason.
+    """
+    styles = vote_date_styles(reports, upload, "date")
+    parsed = F.coalesce(*[F.when(F.col("date_style") == s, date_in_style(F.col("date"), s)) for s in DATE_STYLES])
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in upload]
+    rows = reports.alias("r").join(styles.alias("s"), same).select("r.*", "s.status", "s.date_style").select(
+        "*", parsed.alias("source_date"), parse_count(F.col("dengue_cases")).alias("_cases"))
+    reason = (F.when(F.col("status") != "loaded", F.concat("status", F.lit(" upload")))
+              .when(F.col("date").isNull(), "missing date").otherwise("unreadable date"))
+    loaded = F.col("source_date").isNotNull()
+    uploads = rows.groupBy(*upload, "status", "date_style").agg(
+        F.count("*").alias("row_count"), F.count("source_date").alias("loaded_count"),
+        F.coalesce(F.sum(F.when(loaded, F.col("_cases"))), F.lit(0.0)).alias("dengue_cases"))
+    kept = rows.where(loaded).select(*reports.columns, "source_date")
+    return uploads, kept, rows.where(~loaded).select(*reports.columns, reason.alias("reason"))

@@ -37,6 +37,9 @@ OBSERVATION_KEYS = ["ix", "iy", "ts"]
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: in the data folder, unless ``name`` is a path of its own."""
+    if "/" in name:
+        return name
     return os.path.join(data_dir, f"{name}.parquet")
 
 

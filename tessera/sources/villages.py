@@ -34,14 +34,18 @@ def read_geojson_files(spark: SparkSession, path: str) -> DataFrame:
     """Features of GeoJSON FeatureCollection files in the same row layout.
 
     Each file is one JSON document (one task); large sets belong in many
-    files or in Parquet.
+    files or in Parquet.  A file that is no FeatureCollection, or an empty
+    one, is an error.
     """
     schema = ("type string, features array<struct<properties: map<string,string>, "
               "geometry: struct<type: string, coordinates: string>>>")
     docs = spark.read.schema(schema).option("multiLine", True).json(path) \
         .withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
-    feats = docs.where(F.col("type") == "FeatureCollection") \
-        .select("source_file", F.posexplode("features").alias("pos", "f"))
+    useless = F.coalesce((F.col("type") != "FeatureCollection") | (F.size("features") < 1), F.lit(True))
+    bad = docs.where(useless).select("source_file").limit(5).collect()
+    if bad:
+        raise ValueError(f"not a FeatureCollection with features: {', '.join(r['source_file'] for r in bad)}")
+    feats = docs.select("source_file", F.posexplode("features").alias("pos", "f"))
     return feats.select(F.monotonically_increasing_id().alias("feature_no"), "source_file",
                         F.col("f.properties").alias("properties"), F.col("f.geometry").alias("geometry"))
 
