@@ -136,8 +136,8 @@ def cell_weights(regions: DataFrame, ids: list[str], cell_deg: float | str,
     steps = pieces.select(*ids, "ix", (F.col("row_lo") - 1).alias("iy"), F.lit(0.0).alias("val"),
                           (-F.col("sgn") * F.col("w")).alias("step"), F.lit(False).alias("touched"))
 
+    # Summed per cell before anything is shuffled, so a long outline sends one row per cell and task.
     events = (partial.unionByName(steps)
-              .repartition(*ids, "ix")
               .groupBy(*ids, "ix", "iy")
               .agg(F.sum("val").alias("val"), F.sum("step").alias("step"),
                    F.max("touched").alias("touched")))

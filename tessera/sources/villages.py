@@ -30,17 +30,25 @@ def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "village_features")
 
 
+def read_geojson_documents(spark: SparkSession, path: str) -> DataFrame:
+    """GeoJSON files, one row each: ``source_file``, ``type`` and ``features``.
+
+    Each file is one JSON document (one task); large sets belong in many
+    files or in Parquet.  A file is known by its name, or by its folder
+    where each has one named ``source_file=<name>``.
+    """
+    schema = ("type string, features array<struct<id: string, properties: map<string,string>, "
+              "geometry: struct<type: string, coordinates: string>>>, source_file string")
+    name = F.coalesce("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+    return spark.read.schema(schema).option("multiLine", True).json(path).withColumn("source_file", name)
+
+
 def read_geojson_files(spark: SparkSession, path: str) -> DataFrame:
     """Features of GeoJSON FeatureCollection files in the same row layout.
 
-    Each file is one JSON document (one task); large sets belong in many
-    files or in Parquet.  A file that is no FeatureCollection, or an empty
-    one, is an error.
+    A file that is no FeatureCollection, or an empty one, is an error.
     """
-    schema = ("type string, features array<struct<properties: map<string,string>, "
-              "geometry: struct<type: string, coordinates: string>>>")
-    docs = spark.read.schema(schema).option("multiLine", True).json(path) \
-        .withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+    docs = read_geojson_documents(spark, path)
     useless = F.coalesce((F.col("type") != "FeatureCollection") | (F.size("features") < 1), F.lit(True))
     bad = docs.where(useless).select("source_file").limit(5).collect()
     if bad:
