@@ -252,9 +252,13 @@ def test_workbook_results_stay_readable_and_follow_the_tables(spark, two_cell_di
     # The earlier result is still there after a later run.
     assert first["Selected_Data"].count() == 1
     with open(os.path.join(root, "note.txt"), "w") as extra:
-        extra.write("another file among the tables")
+        extra.write("a file of no table that the group reads")
+    run_workbook(spark, root, cfg, cache, again)
+    # Spark ignores the file, but the rain table's folder is no longer the same.
+    with open(os.path.join(root, "chirps_rain.parquet", "_note"), "w") as extra:
+        extra.write("another file of the table")
     run_workbook(spark, root, cfg, cache, changed)
-    assert [s for _, s in again] == ["reused"] and [s for _, s in changed] == ["computed"]
+    assert [s for _, s in again] == ["reused", "reused"] and [s for _, s in changed] == ["computed"]
 
 
 def test_spine_has_one_row_for_each_region_and_period(spark):
