@@ -30,8 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
-from tessera.llm.components import connected_components
 from tessera.llm.text_arrays import mix
+from tessera.operators.components import connected_components
 from tessera.session import new_scratch_folder
 
 TABLES = 8

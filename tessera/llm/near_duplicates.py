@@ -31,9 +31,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tessera.llm.components import connected_components
 from tessera.llm.text_arrays import (code_points, lower_ascii, mix, shingle_hashes, text_chunks, word_bounds,
                                      word_hashes)
+from tessera.operators.components import connected_components
 from tessera.session import scratch_path
 
 BUCKET_BITS = 7

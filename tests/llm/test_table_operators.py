@@ -6,7 +6,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from tessera.llm import benchmark_leaks, components, line_runs, near_duplicates, url_rules
+from tessera.llm import benchmark_leaks, line_runs, near_duplicates, url_rules
+from tessera.operators import components
 
 
 def words(rng, n):
