@@ -26,16 +26,19 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those whose language is in doubt; learns from the table's own ``lang``."""
     model = language.learn_languages(docs)
-    found = docs.withColumn("_language", language.identify(spark, "text", model))
-    sure = (F.col("_language.lang_pred") != language.UNKNOWN) & (F.col("_language.score") >= MIN_LANGUAGE_SCORE)
-    return found.where(sure).select(docs.columns)
+    # The row travels as one value, so its own columns never clash with the language found.
+    found = docs.select(F.struct(*docs.columns).alias("row"), language.identify(spark, "text", model).alias("language"))
+    sure = (F.col("language.lang_pred") != language.UNKNOWN) & (F.col("language.score") >= MIN_LANGUAGE_SCORE)
+    return found.where(sure).select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop long lines that many documents share; every document stays."""
-    shortened = line_runs.drop_shared_lines(docs)
-    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return shortened.withColumn("n_chars", n_chars.cast("long")).select(docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    shortened = line_runs.drop_shared_lines(docs.select("doc_id", "text", others))
+    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars")).cast("long")
+    changed = {"text": F.col("text"), "n_chars": n_chars}
+    return shortened.select(*[changed.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,11 +50,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the table ``benchmark``."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    return benchmark_leaks.find_leaks(docs, benchmark).where(F.size("leaks") == 0).select(docs.columns)
+    # The row travels as one value, so its own columns never clash with those of the search.
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    return benchmark_leaks.find_leaks(rows, benchmark).where(F.size("leaks") == 0).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids, their number, and whether they decode to the same text."""
+    """Add ``ids`` (tokens), ``n_tokens`` and ``intact`` (they decode to the same text), replacing columns of these names."""
     codec = byte_pairs.share_codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     encoded = docs.withColumn("ids", byte_pairs.encode("text", codec))
     intact = byte_pairs.decode("ids", codec) == F.coalesce("text", F.lit("")).cast("binary")
