@@ -58,9 +58,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``ids`` (tokens), ``n_tokens`` and ``intact`` (they decode to the same text), replacing columns of these names."""
     codec = byte_pairs.share_codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = docs.withColumn("ids", byte_pairs.encode("text", codec))
-    intact = byte_pairs.decode("ids", codec) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long")).withColumn("intact", intact)
+    found = docs.select(F.struct(*docs.columns).alias("row"), byte_pairs.encode_checked("text", codec).alias("tokens"))
+    new = {"ids": F.col("tokens.ids"), "n_tokens": F.size("tokens.ids").cast("long"), "intact": F.col("tokens.intact")}
+    return found.select(*[F.col(f"row.{c}") for c in docs.columns if c not in new], *[v.alias(c) for c, v in new.items()])
 
 
 STAGES = [

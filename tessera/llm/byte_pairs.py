@@ -31,7 +31,7 @@ OTHER, LETTER, NUMBER, SPACE, END = range(5)
 
 NO_PAIR = np.int32(2**31 - 1)
 MAX_WIDTH = 512            # longer pieces are merged one by one with a priority queue
-CACHED_PIECES = 200_000    # per worker; bounds the memory of remembered pieces
+CACHED_PIECES = 100_000    # per worker; bounds the memory of remembered pieces
 CACHED_LENGTH = 64
 DECODED_AT_ONCE = 200_000  # ids
 
@@ -292,6 +292,28 @@ def encode(text: Column | str, codec: Broadcast) -> Column:
     return ids_of(text)
 
 
+def encode_checked(text: Column | str, codec: Broadcast) -> Column:
+    """``struct<ids, intact>`` of a text column: its token ids, and whether they decode to the same text.
+
+    Both steps share one worker process, and so one copy of the vocabulary.
+    """
+
+    @F.arrow_udf("ids array<int>, intact boolean")
+    def checked(texts: pa.Array) -> pa.Array:
+        ids, sizes, intact = [np.zeros(0, np.int32)], [], []
+        for run in text_chunks(texts):
+            found, counts = codec.value.encode_batch(run)
+            data, lengths = codec.value.decode_batch(found)
+            ends = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(counts)))]
+            intact += [data[a:b].tobytes() == t.encode() for t, a, b in zip(run, ends, ends[1:])]
+            ids.append(found)
+            sizes.append(counts)
+        lists = pa.ListArray.from_arrays(_offsets(sizes), np.concatenate(ids))
+        return pa.StructArray.from_arrays([lists, pa.array(intact, pa.bool_())], names=["ids", "intact"])
+
+    return checked(text)
+
+
 def decode(ids: Column | str, codec: Broadcast) -> Column:
     """Bytes that a column of token ids stands for, ``binary``."""
 
