@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_name
 from ..operators.cases import (aggregate_cases, assign_periods, join_cases_by_period,
                                join_cases_by_region, unmatched_case_names)
+from ..operators.overlay import common_areas
 from ..operators.zonal import spine
 from ..session import new_scratch_folder, write_tables
 from ..sources.boundaries import admin_regions
@@ -18,6 +19,8 @@ from ..sources.observations import read_table
 from . import defaults as D
 from .panel_jobs import weekly_rainfall_daily_first
 
+LEAST_COMMON_AREA = 1e-6  # square degrees; less is a border drawn in two ways
+
 
 def ingest_case_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned case reports: parsed dates and counts, normalised names, repeats once.
@@ -126,3 +129,34 @@ def merged_dengue_panel(spark: SparkSession, data_dir: str, country: str = D.COU
     agg = aggregate_cases(clean, start, end, "weekly", by_region=True, how="sum")
     cols = panel.columns + ["dengue_cases"]
     return join_cases_by_region(panel, agg).select(*cols).orderBy("region_name", "period_start", "region_id")
+
+
+def land_shares(old: DataFrame, new: DataFrame, least_area: float = LEAST_COMMON_AREA) -> DataFrame:
+    """``(region_name_key, region_id, share)``: how the land of each old name is spread over the new regions.
+
+    Old regions of one normalised name count as one.  Shares of a name add
+    up to 1 over the new regions with which it has land in common.
+    """
+    named = old.select(normalize_name(F.col("region_name")).alias("region_name_key"), "geometry")
+    common = common_areas(named, new.select("region_id", "geometry"), "region_name_key", "region_id")
+    whole = Window.partitionBy("region_name_key")
+    return common.where(F.col("area") >= least_area).select(
+        "region_name_key", "region_id", (F.col("area") / F.sum("area").over(whole)).alias("share"))
+
+
+def restate_cases_new_districts(spark: SparkSession, data_dir: str, country: str = D.COUNTRY, start: dt.date = D.START,
+                                end: dt.date = D.END, edition: str = "gaul_level2_split", out_dir: str | None = None) -> DataFrame:
+    """Monthly cases, reported under old district names, for the districts of a newer edition.
+
+    Each name's total is shared out by area.  A new district without any
+    total in a month has NULL.  Writes the shares (``land_shares``).
+    """
+    new = admin_regions(spark, data_dir, country, 2, stored_as={"gaul_level2": edition})
+    shares = land_shares(admin_regions(spark, data_dir, country, 2), new)
+    shares = write_tables(spark, out_dir or new_scratch_folder(spark, "new-districts"), {"land_shares": shares})["land_shares"]
+    clean, _ = load_reports(spark, data_dir)
+    totals = aggregate_cases(clean, start, end, "monthly")
+    cases = totals.join(shares, "region_name_key").groupBy("region_id", "period_start").agg(
+        F.sum(F.col("dengue_cases") * F.col("share")).alias("dengue_cases"))
+    return spine(new, start, end, "monthly").join(cases, ["region_id", "period_start"], "left").select(
+        "region_id", "region_name", "period_start", "dengue_cases")
