@@ -25,7 +25,7 @@ EARTH_RADIUS_KM = 6371.0
 MIN_WEIGHT = 1e-12
 # Version of the stored weight tables; changed whenever the computation
 # changes, so stored tables of an older computation are never reused.
-WEIGHTS_FORMAT = "1"
+WEIGHTS_FORMAT = "2"
 
 
 def _pt(arr: Column, i: Column, field: str) -> Column:

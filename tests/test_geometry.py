@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import types as T
@@ -124,6 +125,26 @@ def test_union_counts_overlap_once(spark):
             assert w.get(("u", ix, iy), 0.0) == pytest.approx(expect, abs=5e-3)
 
 
+def test_union_of_shapes_along_cell_borders_is_exact(spark):
+    # Corners lie on a quarter lattice, so many sides run along cell borders or each other.
+    rng = random.Random(3)
+    rows, covered = [], {}
+    for region in range(6):
+        for feature in range(7):
+            x0, y0 = rng.randrange(12), rng.randrange(12)
+            x1, y1 = x0 + rng.randrange(3, 9), y0 + rng.randrange(3, 9)
+            hole = (x0 + 1, y0 + 1, x1 - 1, y1 - 1) if feature % 2 else (0, 0, 0, 0)
+            rings = [square(x0, y0, x1, y1)] + ([square(*hole)] if feature % 2 else [])
+            rows.append((str(region), feature, [[[(LON0 + x / 4, LAT0 + y / 4) for x, y in ring[::rng.choice([1, -1])]] for ring in rings]]))
+            covered.setdefault(str(region), set()).update(
+                (x, y) for x in range(x0, x1) for y in range(y0, y1) if not (hole[0] <= x < hole[2] and hole[1] <= y < hole[3]))
+    schema = T.StructType([T.StructField("region_id", T.StringType()), T.StructField("feature_no", T.LongType()),
+                           T.StructField("geometry", GEOM)])
+    got = weights_of(union_cell_weights(spark.createDataFrame(rows, schema), ["region_id"], "feature_no", 1.0))
+    want = Counter((region, x // 4, y // 4) for region, squares in covered.items() for x, y in squares)
+    assert got == {cell: pytest.approx(n / 16, abs=1e-9) for cell, n in want.items()}
+
+
 def test_union_of_two_rectangles_is_exact(spark):
     a = [(0.2, 0.2), (1.6, 0.2), (1.6, 1.4), (0.2, 1.4)]
     b = [(1.0, 0.8), (2.5, 0.8), (2.5, 2.3), (1.0, 2.3)]
