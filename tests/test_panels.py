@@ -228,6 +228,7 @@ def test_workbook_reuses_complete_checkpoints(spark, two_cell_dir):
     cache = tempfile.mkdtemp(prefix="tessera-wb-")
     log1, log2 = [], []
     first = run_workbook(spark, two_cell_dir, cfg, cache, log1)
+    assert [tuple(r) for r in first["Resolved"].collect()] == [("aggregation_strategy", "daily_first")]
     first_rows = sorted(map(tuple, first["Selected_Data"].collect()))
     cov = {r["variable_key"]: r for r in first["Coverage"].collect()}
     meta = {r["key"]: r["value"] for r in first["Metadata"].collect()}
