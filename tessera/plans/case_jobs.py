import_case_uploads: join the rows with their upload's date style once

Symptom: Importing case uploads moved far more data through shuffles than it read.
Evidence: The loaded rows, the rejected rows and the summary of uploads each removed copies, found the date styles and joined them anew. On 0.04 GB of reports that came to 603 MB of shuffle written, 866 MB read and 2257 JVM CPU seconds a GB.
Fix: The joined rows are written once, as dated_cases, and all three results are read from that table. Spark still chooses and splits the join by measured sizes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1848 -> 886 s, shuffle 6.35 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.06 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8257 -> 3175 s, shuffle 40.43 -> 14.72 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 6.69 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1809 -> 586 s, shuffle 5.93 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.06 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -44,12 +44,14 @@ def import_uploads(spark: SparkSession, reports: DataFrame, out_dir: str | None
 
     Returns one row per upload.  Writes ``loaded_cases`` with their dates,
     and ``rejected_cases``: every row of a refused upload and every row
-    without a readable date, with the reason.
+    without a readable date, with the reason.  Both, and the result, are
+    read from ``dated_cases``: all rows with the style of their upload.
     """
     month = F.trunc(F.to_date("received_ts"), "month").alias("upload_month")
     rows = reports.select("report_id", "facility_id", month, "date", "district", "dengue_cases").distinct()
     out_dir = out_dir or new_scratch_folder(spark, "case-uploads")
-    uploads, loaded, rejected = load_uploads(rows, ["facility_id", "upload_month"])
+    uploads, loaded, rejected = load_uploads(
+        rows, ["facility_id", "upload_month"], lambda dated: write_tables(spark, out_dir, {"dated_cases": dated})["dated_cases"])
     write_tables(spark, out_dir, {"loaded_cases": loaded, "rejected_cases": rejected})
     return uploads.select("facility_id", "upload_month", "status", "date_style", "row_count", "loaded_count", "dengue_cases")
 

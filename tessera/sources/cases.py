@@ -109,19 +109,24 @@ def read_case_csv(spark: SparkSession, path: str, date_col: str = "date",
                          lambda text: date_in_style(text, found["date_style"] or "iso"))
 
 
-def load_uploads(reports: DataFrame, upload: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+def load_uploads(reports: DataFrame, upload: list[str],
+                 store: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Case reports of many uploads, each with a date style of its own.
 
     ``upload`` names the columns that tell uploads apart; ``reports`` holds
     no copies.  Returns the uploads with their status, style, and loaded
     rows and cases; the loaded rows with ``source_date``; and all rows that
-    were not loaded, with the reason.
+    were not loaded, with the reason.  All three are read from the rows
+    joined with their upload's style; ``store`` may write these rows and
+    return the written table, so that the join runs once and not three times.
     """
     styles = vote_date_styles(reports, upload, "date")
     parsed = F.coalesce(*[F.when(F.col("date_style") == s, date_in_style(F.col("date"), s)) for s in DATE_STYLES])
     same = [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in upload]
     rows = reports.alias("r").join(styles.alias("s"), same).select("r.*", "s.status", "s.date_style").select(
         "*", parsed.alias("source_date"), parse_count(F.col("dengue_cases")).alias("_cases"))
+    if store:
+        rows = store(rows)
     reason = (F.when(F.col("status") != "loaded", F.concat("status", F.lit(" upload")))
               .when(F.col("date").isNull(), "missing date").otherwise("unreadable date"))
     loaded = F.col("source_date").isNotNull()

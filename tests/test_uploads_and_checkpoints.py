@@ -9,6 +9,7 @@ import json
 import pytest
 
 from tessera.functions.dates import vote_date_styles
+from tessera.plans.case_jobs import import_uploads
 from tessera.plans.workbook import AreaConfig, WorkbookConfig, area_regions, run_summary, run_workbook
 from tessera.sources.cases import load_uploads, read_case_csv
 from tessera.sources.villages import read_geojson_files
@@ -42,6 +43,26 @@ def test_every_upload_finds_its_date_style(spark):
     assert reasons["iso", 1] == "unreadable date" and reasons["iso", 2] == "missing date" and reasons["tie", 0] == "ambiguous upload"
 
 
+def test_uploads_are_joined_with_their_style_once(spark, tmp_path):
+    # Made-up reports: a repeated row, one id with two dates, missing facility, date, district and count.
+    june, july = dt.datetime(2024, 6, 3), dt.datetime(2024, 7, 9)
+    reports = spark.createDataFrame([
+        (1, 7, june, "13/01/2024", "Uji", "2"), (1, 7, june, "13/01/2024", "Uji", "2"), (1, 7, june, "14/01/2024", "Uji", "3"),
+        (2, 7, june, None, None, "1"), (3, 7, july, "02/03/2024", "Uji", "1"), (4, None, june, "2024-01-02", None, None),
+    ], "report_id long, facility_id long, received_ts timestamp, date string, district string, dengue_cases string")
+    uploads = import_uploads(spark, reports, str(tmp_path / "out"))
+    june, july = dt.date(2024, 6, 1), dt.date(2024, 7, 1)
+    assert {tuple(r) for r in uploads.collect()} == {
+        (7, june, "loaded", "day_first", 3, 2, 5.0), (7, july, "ambiguous", None, 1, 0, 0.0), (None, june, "loaded", "iso", 1, 1, 0.0)}
+    loaded, rejected = (spark.read.parquet(str(tmp_path / "out" / t)) for t in ("loaded_cases", "rejected_cases"))
+    assert sorted((r.report_id, r.source_date) for r in loaded.collect()) == [
+        (1, dt.date(2024, 1, 13)), (1, dt.date(2024, 1, 14)), (4, dt.date(2024, 1, 2))]
+    assert {(r.report_id, r.reason) for r in rejected.collect()} == {(2, "missing date"), (3, "ambiguous upload")}
+    # The result reads the written rows: it neither removes copies nor joins again.
+    plan = uploads._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Aggregate") == 1
+
+
 def test_case_files_in_other_date_styles(spark, tmp_path):
     def cases(*dates: str):
         path = tmp_path / f"{len(list(tmp_path.iterdir()))}.csv"
