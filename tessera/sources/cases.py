stream_weekly_case_counts: parse reports before repeated ones are dropped

Symptom: The weekly case stream moved more data through its shuffle than it read.
Evidence: Reports met by report_id with their dates and counts still as text, and were parsed after that shuffle. On 0.04 GB of reports this came to 67 MB of shuffle written, 68 MB read and 1197 JVM CPU seconds a GB.
Fix: Reports are parsed first, so the shuffle carries dates, numbers and normalised names. Of rows with one report_id the first still counts, whatever its date, and the state of running streams keeps its form.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 845 -> 744 s, shuffle 0.79 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3277 -> 2600 s, shuffle 4.49 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 1 GB of input CPU 848 -> 741 s, shuffle 0.77 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -61,8 +61,14 @@ def clean_reports(raw: DataFrame, date_col: str = "date", cases_col: str = "deng
 
 def parse_reports(df: DataFrame, date_col: str = "date", cases_col: str = "dengue_cases",
                   region_col: str | None = "district",
-                  parse_date: Callable[[Column], Column] = parse_iso_date) -> tuple[DataFrame, DataFrame]:
-    """Cleaned and quarantined rows of reports that hold no copies."""
+                  parse_date: Callable[[Column], Column] = parse_iso_date,
+                  copies_by: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Cleaned and quarantined rows of reports that hold no copies.
+
+    Reports that may hold copies name the columns that copies share in
+    ``copies_by``; of such rows the first counts, whether its date is valid
+    or not.
+    """
     parsed = parse_date(F.col(date_col))
     region = F.col(region_col) if region_col else F.lit(None).cast("string")
     df = df.select(
@@ -70,6 +76,9 @@ def parse_reports(df: DataFrame, date_col: str = "date", cases_col: str = "dengu
         parsed.alias("source_date"), region.alias("region_name"),
         normalize_name(region).alias("region_name_key"),
         parse_count(F.col(cases_col)).alias("dengue_cases"))
+    if copies_by:
+        # After parsing, so that dates and numbers are shuffled instead of their longer texts.
+        df = df.dropDuplicates(copies_by)
     clean = df.where(F.col("source_date").isNotNull()).select(*CASE_COLUMNS)
     quarantine = (df.where(F.col("_date_text").isNotNull() & F.col("source_date").isNull())
                     .select("report_id", "facility_id", F.col("_date_text").alias("date"),

@@ -97,8 +97,7 @@ def stream_climate_upsert(spark: SparkSession, data_dir: str, target: str | None
 def weekly_case_totals_stream(reports: DataFrame, start: dt.date = D.START,
                               end: dt.date = D.END) -> DataFrame:
     """Streaming weekly totals per normalised district name (update mode)."""
-    deduped = reports.dropDuplicates(["report_id"])
-    clean, _ = parse_reports(deduped)
+    clean, _ = parse_reports(reports, copies_by=["report_id"])
     c = (clean.where(F.col("region_name_key").isNotNull())
               .where((F.col("source_date") >= F.lit(start)) & (F.col("source_date") <= F.lit(end)))
               .withColumn("period_start", period_start_of(F.col("source_date"), start, "weekly")))

@@ -150,6 +150,23 @@ def test_stream_case_counts_restart_without_double_counting(spark, sf001):
         assert got[k] == pytest.approx(v)
 
 
+def test_stream_case_counts_parse_before_copies_meet(spark, tmp_path):
+    # Made-up reports: an id sent again with another date, rows without id, malformed and missing values.
+    rows = [(1, "2024-13-01", " Uji ", "9"), (1, "2024-01-02", "Uji", "9"), (2, "2024-01-02", "UJI", "2"),
+            (2, "2024-01-02", "UJI", "2"), (3, "2024-01-03", "uji", "many"), (4, "2024-01-03", None, "9"),
+            (5, None, "Uji", "9"), (None, "2024-01-02", "Uji", "4"), (None, "2024-01-02", "Uji", "9"), (6, "2024-02-01", "Uji", None)]
+    reports = spark.createDataFrame([(i, 1, *r) for i, *r in rows],
+                                    "report_id long, facility_id long, date string, district string, dengue_cases string")
+    reports.coalesce(1).write.parquet(str(tmp_path / "dengue_reports.parquet"))
+    out = stream_jobs.stream_weekly_case_counts(spark, str(tmp_path), str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    # The first row of an id counts, even if its date is malformed.
+    assert {tuple(r) for r in out.collect()} == {("uji", dt.date(2023, 12, 31), dt.date(2024, 1, 6), 6.0),
+                                                 ("uji", dt.date(2024, 1, 28), dt.date(2024, 2, 3), 0.0)}
+    # Copies are dropped among parsed rows, so texts of dates and counts are not shuffled.
+    plan = stream_jobs.weekly_case_totals_stream(reports)._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Deduplicate") < plan.index("AS source_date")
+
+
 def test_stream_district_rainfall_matches_batch_after_restart(spark, sf001, landing):
     root, folder, staged, n = landing
     src = os.path.join(sf001, "gaul_level2.parquet")
