@@ -105,3 +105,28 @@ def test_custom_regions_merge_into_one_and_count_overlaps_once(spark, tmp_path):
     assert weights(all_regions=True) == {("Desa A", 0): 1.0, ("Desa B", 0): 0.5, ("Desa B", 1): 0.5}
     with pytest.raises(ValueError):
         weights(region_name="Desa C")
+
+
+def test_merged_bands_are_shuffled_as_one_column(spark, tmp_path):
+    # Made-up observations: copies, revisions that lose or gain a band, NaN, a cloudy and a fill value, a missing state.
+    def at(hour: int, day: int = 1) -> dt.datetime:
+        return dt.datetime(2024, 1, day, hour)
+
+    nan = float("nan")
+    winds = [(at(0), 3.0, 4.0, 2), (at(0), 3.0, 4.0, 2), (at(1), 6.0, 8.0, 2), (at(1), None, 8.0, 3),
+             (at(2), nan, 1.0, 2), (at(2), 9.0, 12.0, 4), (at(3), 5.0, nan, 2), (at(0, 2), None, None, 3)]
+    spark.createDataFrame(
+        [(1, 1, ts, 300.0, 290.0, u, v, 1e5, 200.0, at(0, arrived)) for ts, u, v, arrived in winds],
+        "ix int, iy int, ts timestamp_ntz, temperature_2m double, dewpoint_temperature_2m double, u_component_of_wind_10m double, "
+        "v_component_of_wind_10m double, mean_sea_level_pressure double, mean_surface_downward_short_wave_radiation_flux double, "
+        "ingest_ts timestamp_ntz").write.parquet(f"{tmp_path}/era5_climate.parquet")
+    colours = [(at(0), 1000, 3000, 0), (at(0), 1000, 3000, 0), (at(1), 1000, 1000, 0), (at(2), 1000, 3000, 1),
+               (at(3), -28672, 3000, 0), (at(4), 1000, 3000, None), (at(0, 2), None, 3000, 0)]
+    spark.createDataFrame([(1, 1, *c) for c in colours], "ix int, iy int, ts timestamp_ntz, sur_refl_b01 int, sur_refl_b02 int, "
+                          "state_1km int").write.parquet(f"{tmp_path}/modis_reflectance.parquet")
+    expected = {"climate": ("climate_wind_speed_10m_ms", 10.0, "u_component"), "ndvi": ("ndvi_mean", 0.25, "sur_refl_b01")}
+    for group, (column, first_day, band) in expected.items():
+        cells = composite(spark, str(tmp_path), group, D1, dt.date(2024, 12, 31))
+        assert {r.bucket.day: r[column] for r in cells.collect()} == {1: pytest.approx(first_day), 2: None}
+        picks = [line for line in cells._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+        assert len(picks) == 2 and not any(f" AS {band}" in line for line in picks)
